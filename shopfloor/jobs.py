@@ -216,3 +216,81 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         _stores(spark, data_dir),
         _customers(spark, data_dir),
     )
+
+
+# ---------------------------------------------------------------- wide-table profile
+
+
+def wide_profile(spark: SparkSession, data_dir: str):
+    """The profile of the wide sales table, its weighted cube written once for reuse."""
+    from shopfloor.plans.profile import WideProfile
+
+    return WideProfile(cleaned(spark, data_dir))
+
+
+def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).column_stats()
+
+
+def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).box_summary()
+
+
+def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).outlier_rows()
+
+
+def approx_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).approx_box_summary()
+
+
+def category_price_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).category_price_box_summary()
+
+
+def category_price_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).category_price_shape()
+
+
+def approx_category_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).approx_category_price_quartiles()
+
+
+def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).trim_outliers()
+
+
+def trimmed_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).trimmed_box_summary()
+
+
+def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).price_profile()
+
+
+def log_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).log_price_histogram()
+
+
+def cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).cost_profile()
+
+
+def cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).cost_histogram()
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).top_values()
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).value_counts()
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).correlation_matrix()
+
+
+def trimmed_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_profile(spark, data_dir).trimmed_wide_sales()
