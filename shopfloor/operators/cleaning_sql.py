@@ -123,7 +123,7 @@ SELECT 'customers', 'state_code', (SELECT m FROM state_mode),
        (SELECT count(*) FROM raw_customers WHERE state_code IS NULL)
 """)
 
-WIDE_SALES_SQL = with_cleaned("""
+WIDE_SALES_BODY = """
 SELECT l.order_number, l.line_item, l.order_date, l.delivery_date, l.customer_key, l.store_key,
        l.product_key, l.quantity, l.currency_code, l.received_at,
        p.product_name, p.brand, p.color, p.unit_cost_usd, p.unit_price_usd, p.subcategory_key,
@@ -137,7 +137,9 @@ LEFT JOIN clean_products p ON l.product_key = p.product_key
 LEFT JOIN clean_stores s ON l.store_key = s.store_key
 LEFT JOIN clean_customers c ON l.customer_key = c.customer_key
 LEFT JOIN clean_exchange_rates r ON l.order_date IS NOT DISTINCT FROM r.rate_date
-""")
+"""
+
+WIDE_SALES_SQL = with_cleaned(WIDE_SALES_BODY)
 
 WIDE_SALES_BY_CURRENCY_SQL = WIDE_SALES_SQL.replace(
     "ON l.order_date IS NOT DISTINCT FROM r.rate_date",

@@ -211,7 +211,7 @@ FROM (
   FROM clean_order_lines l
   JOIN clean_products p ON l.product_key = p.product_key
   LEFT JOIN (
-    SELECT rate_date, currency, CAST(sum(exchange) AS DECIMAL(38,4)) / count(*) AS rate
+    SELECT rate_date, currency, CAST(sum(exchange) AS DECIMAL(38,4)) / nullif(count(exchange), 0) AS rate
     FROM clean_exchange_rates GROUP BY rate_date, currency
   ) r ON r.rate_date = l.order_date AND r.currency = l.currency_code
 ) GROUP BY currency_code, order_year

@@ -33,9 +33,11 @@ def normalize(value):
         f = float(value)
         if math.isnan(f):
             return "nan"
-        if f == 0:
+        if abs(f) < 1e-6:
             return 0.0
-        return float(f"{f:.9g}")
+        if abs(f) < 1:
+            return round(f, 7) + 0.0
+        return float(f"{f:.7g}")
     if isinstance(value, int):
         return float(value)
     if isinstance(value, dt.datetime):
