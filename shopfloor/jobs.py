@@ -294,3 +294,32 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_profile(spark, data_dir).trimmed_wide_sales()
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopfloor.plans.publish import constraint_violations as check
+
+    return check(cleaned(spark, data_dir))
+
+
+def publish_tables(spark: SparkSession, data_dir: str, mode: str = "error") -> DataFrame:
+    """Validate and store the cleaned tables in a new catalog below the checkpoint folder."""
+    from shopfloor.plans.catalog import TableCatalog
+    from shopfloor.plans.publish import publish_tables as publish
+    from shopfloor.session import new_work_dir
+
+    catalog = TableCatalog(spark, new_work_dir(spark, "catalog"))
+    return publish(cleaned(spark, data_dir), catalog, mode=mode, on_violation="hold")
+
+
+def publish_reports(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Store the ten reports in a new catalog below the checkpoint folder."""
+    from shopfloor.plans.catalog import TableCatalog
+    from shopfloor.plans.publish import publish_reports as publish
+    from shopfloor.session import new_work_dir
+
+    catalog = TableCatalog(spark, new_work_dir(spark, "catalog"))
+    return publish(cleaned(spark, data_dir), catalog, mode="ignore", as_of=as_of)
