@@ -145,35 +145,3 @@ WIDE_SALES_BY_CURRENCY_SQL = WIDE_SALES_SQL.replace(
     "ON l.order_date IS NOT DISTINCT FROM r.rate_date",
     "ON l.order_date IS NOT DISTINCT FROM r.rate_date AND l.currency_code = r.currency",
 )
-
-LOAD_RETAIL_CSV_SQL = with_cleaned("""
-SELECT 'products' AS table_name, count(*) AS rows,
-       sum((product_name IS NULL)::INT + (brand IS NULL)::INT + (color IS NULL)::INT
-         + (unit_cost_usd IS NULL)::INT + (unit_price_usd IS NULL)::INT + (subcategory IS NULL)::INT
-         + (category IS NULL)::INT + (product_key IS NULL)::INT + (subcategory_key IS NULL)::INT
-         + (category_key IS NULL)::INT) AS null_fields
-FROM raw_products
-UNION ALL
-SELECT 'order_lines', count(*),
-       sum((order_number IS NULL)::INT + (line_item IS NULL)::INT + (order_date IS NULL)::INT
-         + (delivery_date IS NULL)::INT + (customer_key IS NULL)::INT + (store_key IS NULL)::INT
-         + (product_key IS NULL)::INT + (quantity IS NULL)::INT + (currency_code IS NULL)::INT
-         + (received_at IS NULL)::INT)
-FROM raw_order_lines
-UNION ALL
-SELECT 'stores', count(*),
-       sum((store_key IS NULL)::INT + (country IS NULL)::INT + (state IS NULL)::INT
-         + (square_meters IS NULL OR isnan(square_meters))::INT + (open_date IS NULL)::INT)
-FROM raw_stores
-UNION ALL
-SELECT 'customers', count(*),
-       sum((customer_key IS NULL)::INT + (gender IS NULL)::INT + (name IS NULL)::INT
-         + (city IS NULL)::INT + (state_code IS NULL)::INT + (state IS NULL)::INT
-         + (zip_code IS NULL)::INT + (country IS NULL)::INT + (continent IS NULL)::INT
-         + (birthday IS NULL)::INT)
-FROM raw_customers
-UNION ALL
-SELECT 'exchange_rates', count(*),
-       sum((rate_date IS NULL)::INT + (currency IS NULL)::INT + (exchange IS NULL OR isnan(exchange))::INT)
-FROM raw_exchange_rates
-""")
