@@ -323,3 +323,10 @@ def publish_reports(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> D
 
     catalog = TableCatalog(spark, new_work_dir(spark, "catalog"))
     return publish(cleaned(spark, data_dir), catalog, mode="ignore", as_of=as_of)
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    return reports.report_reconciliation(
+        _lines(spark, data_dir), _products(spark, data_dir), _stores(spark, data_dir),
+        _customers(spark, data_dir), as_of,
+    )

@@ -456,3 +456,52 @@ def orphan_order_lines(
     for part in parts[1:]:
         result = result.unionByName(part)
     return result.orderBy("dimension", "key")
+
+
+def report_reconciliation(
+    lines: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    customers: DataFrame,
+    as_of: dt.date | str | None = None,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """Checks that reports agree where they must: (check_name, left_value, right_value, agrees).
+
+    Store reports must total the same units, product reports the same units, and
+    customer reports the same customer rows; the store shares must add up to 100.
+    Each report is reduced to one sum; a null sum counts as 0.
+    """
+    def total(df: DataFrame, col: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(col).cast("double"), F.lit(0.0)).alias("v"))
+
+    pct = sales_percentage(lines, stores)
+    pairs = [
+        ("store_units", total(pct, "total_sales"), total(country_state_total_sales(lines, stores), "total_sales")),
+        ("store_units_sqm", total(pct, "total_sales"), total(sales_per_sqm(lines, stores), "total_sales")),
+        ("store_units_location", total(pct, "total_sales"), total(store_location_sales(lines, stores), "total_sales")),
+        ("product_units", total(total_quantity_sold(lines, products), "total_quantity_sold"),
+         total(category_total_sales(lines, products), "total_sales")),
+        ("customer_count", total(customer_gender(customers), "number_of_customers"),
+         total(age_group(customers, as_of), "number_of_customers")),
+        ("age_count", total(age_distribution(customers, as_of), "number_of_customers"),
+         total(age_group(customers, as_of), "number_of_customers")),
+    ]
+    parts = [
+        left.crossJoin(right.withColumnRenamed("v", "r")).select(
+            F.lit(name).alias("check_name"), F.col("v").alias("left_value"), F.col("r").alias("right_value")
+        )
+        for name, left, right in pairs
+    ]
+    parts.append(
+        total(pct, "percentage_of_total_sales").select(
+            F.lit("percent_total").alias("check_name"), F.col("v").alias("left_value"),
+            F.lit(100.0).alias("right_value"),
+        )
+    )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    diff = F.abs(F.col("left_value") - F.col("right_value"))
+    agrees = F.when(F.col("check_name") == "percent_total", diff <= F.lit(tolerance)).otherwise(diff == 0)
+    return out.withColumn("agrees", agrees)

@@ -239,3 +239,31 @@ SELECT 'customer', l.customer_key, count(*), CAST(sum(l.quantity) AS BIGINT)
 FROM clean_order_lines l WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_key = l.customer_key)
 GROUP BY l.customer_key
 """)
+
+
+def _sum_of(statement: str, col: str) -> str:
+    return f"(SELECT COALESCE(CAST(sum({col}) AS DOUBLE), 0) FROM ({statement}))"
+
+
+REPORT_RECONCILIATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, {left} AS left_value, {right} AS right_value, {agrees} AS agrees"
+    for name, left, right, agrees in [
+        (n, _sum_of(a, ac), _sum_of(b, bc), f"{_sum_of(a, ac)} = {_sum_of(b, bc)}")
+        for n, a, ac, b, bc in [
+            ("store_units", SALES_PERCENTAGE_SQL, "total_sales", COUNTRY_STATE_TOTAL_SALES_SQL, "total_sales"),
+            ("store_units_sqm", SALES_PERCENTAGE_SQL, "total_sales", SALES_PER_SQM_SQL, "total_sales"),
+            ("store_units_location", SALES_PERCENTAGE_SQL, "total_sales", STORE_LOCATION_SALES_SQL, "total_sales"),
+            ("product_units", TOTAL_QUANTITY_SOLD_SQL, "total_quantity_sold", CATEGORY_TOTAL_SALES_SQL, "total_sales"),
+            ("customer_count", CUSTOMER_GENDER_SQL, "number_of_customers", AGE_GROUP_SQL, "number_of_customers"),
+            ("age_count", AGE_DISTRIBUTION_SQL, "number_of_customers", AGE_GROUP_SQL, "number_of_customers"),
+        ]
+    ]
+    + [
+        (
+            "percent_total",
+            _sum_of(SALES_PERCENTAGE_SQL, "percentage_of_total_sales"),
+            "100.0",
+            f"abs({_sum_of(SALES_PERCENTAGE_SQL, 'percentage_of_total_sales')} - 100.0) <= 1e-9",
+        )
+    ]
+)
