@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.sources.readers import RetailTables
 
-# A side is broadcast only when it has at most this many rows. Products, stores and
-# exchange rates stay far below it at every scale; the customer table grows with the
-# data and is joined by a shuffle (with adaptive skew splitting) once it is past it.
+# Broadcast policy. Products, stores and exchange rates are small files of fixed size:
+# their joins carry no hint, and the planner broadcasts them when its size estimate
+# (from the file sizes) is under spark.sql.autoBroadcastJoinThreshold, or sort-merges
+# otherwise. Sides that grow with the data (customers and lookups built from them)
+# are counted first: broadcast at up to this many rows, else joined by a shuffle in
+# which adaptive execution splits skewed keys. Counting first matters there because a
+# misjudged side would make the planner shuffle the whole order-line table.
 BROADCAST_MAX_ROWS = 500_000
 
 # Column names of the wide table that would otherwise clash.
@@ -28,18 +32,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
+
+    Only when the input has fewer splits than that, as a few large files do: before a
+    join that multiplies rows it is cheaper to move the narrow input than to build all
+    output rows in a handful of tasks. Inputs with enough splits are left as they are.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def renamed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
 
 
 def with_products(lines: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Order lines joined to products on product_key."""
-    return lines.join(broadcast_if_small(products), "product_key", how)
+    """Order lines joined to products on product_key (a small fixed-size table)."""
+    return lines.join(products, "product_key", how)
 
 
 def with_stores(lines: DataFrame, stores: DataFrame, how: str = "left") -> DataFrame:
     """Order lines joined to stores on store_key, store country and state renamed."""
-    return lines.join(broadcast_if_small(renamed(stores, STORE_RENAMES)), "store_key", how)
+    return lines.join(renamed(stores, STORE_RENAMES), "store_key", how)
 
 
 def with_customers(lines: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
@@ -59,7 +74,7 @@ def with_rates(lines: DataFrame, rates: DataFrame, match_currency: bool = False)
     With ``match_currency`` the line's currency_code must equal the rate's currency
     as exact text.
     """
-    rate_side = broadcast_if_small(renamed(rates, RATE_RENAMES))
+    rate_side = renamed(rates, RATE_RENAMES)
     cond = lines["order_date"].eqNullSafe(rate_side["rate_date"])
     if match_currency:
         cond = cond & (lines["currency_code"] == rate_side["rate_currency"])
@@ -71,7 +86,7 @@ def wide_sales(tables: RetailTables, match_currency: bool = False) -> DataFrame:
 
     Every line survives; a line yields one row per combination of its matches.
     """
-    wide = with_products(tables.order_lines, tables.products)
+    wide = with_products(spread(tables.order_lines), tables.products)
     wide = with_stores(wide, tables.stores)
     wide = with_customers(wide, tables.customers)
     wide = with_rates(wide, tables.exchange_rates, match_currency=match_currency)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import require
-from shopfloor.operators.joins import broadcast_if_small
 
 QUARTILES = (0.25, 0.5, 0.75)
 _ONE_GROUP = "_one_group"
@@ -62,7 +61,16 @@ def _valid(df: DataFrame) -> DataFrame:
 
 
 def _join_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    return df.join(broadcast_if_small(summary), keys, "inner")
+    """Join a per-group summary back to the rows of its groups.
+
+    Grouping by a constant or by ``column_name`` (one group per profiled column)
+    bounds the summary to a handful of rows, so it is broadcast outright. For other
+    keys the planner decides; adaptive execution turns the join into a broadcast at
+    run time when the summary turns out small.
+    """
+    if set(keys) <= {_ONE_GROUP, "column_name", "step"}:
+        summary = F.broadcast(summary)
+    return df.join(summary, keys, "inner")
 
 
 def weighted_moments(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -70,37 +78,33 @@ def weighted_moments(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     moments m2, m3, m4 with divisor n. Groups without values get n = 0 and nulls.
 
     Two passes: totals first, then weighted powers of deviations from the group mean,
-    which stays accurate when the mean is large compared with the spread.
+    which stays accurate when the mean is large compared with the spread. The first
+    pass yields one row per group, which is broadcast to the second.
     """
     df, keys, added = _keyed(df, keys)
-    valid = _valid(df)
     x, w = F.col("value"), F.col("weight")
-    first = valid.groupBy(*keys).agg(
-        F.sum(w).alias("n"),
-        F.sum(w * x).alias("_sum"),
-        F.min(x).alias("min"),
-        F.max(x).alias("max"),
-    ).withColumn("mean", F.col("_sum") / F.col("n")).drop("_sum")
-    d = F.col("value") - F.col("mean")
-    second = (
-        _join_summary(valid, first.select(*keys, "mean"), keys)
+    present = x.isNotNull() & (w > 0)
+    first = df.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present, w)), F.lit(0)).alias("n"),
+        F.sum(F.when(present, w * x)).alias("_sum"),
+        F.min(F.when(present, x)).alias("min"),
+        F.max(F.when(present, x)).alias("max"),
+    ).withColumn("mean", F.when(F.col("n") > 0, F.col("_sum") / F.col("n"))).drop("_sum")
+    d = x - F.col("mean")
+    nd = F.first("n").cast("double")
+    out = (
+        _join_summary(df, first, keys)
         .groupBy(*keys)
         .agg(
-            F.sum(w * d * d).alias("_s2"),
-            F.sum(w * d * d * d).alias("_s3"),
-            F.sum(w * d * d * d * d).alias("_s4"),
+            F.first("n").cast("long").alias("n"),
+            F.first("mean").alias("mean"),
+            F.first("min").alias("min"),
+            F.first("max").alias("max"),
+            (F.sum(F.when(present, w * d * d)) / nd).alias("m2"),
+            (F.sum(F.when(present, w * d * d * d)) / nd).alias("m3"),
+            (F.sum(F.when(present, w * d * d * d * d)) / nd).alias("m4"),
         )
     )
-    stats = first.join(second, keys, "inner")
-    n = F.col("n").cast("double")
-    stats = stats.select(
-        *keys, "n", "mean", "min", "max",
-        (F.col("_s2") / n).alias("m2"),
-        (F.col("_s3") / n).alias("m3"),
-        (F.col("_s4") / n).alias("m4"),
-    )
-    groups = df.select(*keys).distinct()
-    out = groups.join(stats, keys, "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     return _finish(out, added)
 
 
@@ -246,25 +250,29 @@ def box_summary(df: DataFrame, keys: Sequence[str] = (), whis: float = 1.5,
     if added and _ONE_GROUP not in q.columns:
         q = q.withColumn(_ONE_GROUP, F.lit(0))
     iqr = F.col("q3") - F.col("q1")
-    fences = q.withColumn("lower_fence", F.col("q1") - F.lit(whis) * iqr).withColumn(
-        "upper_fence", F.col("q3") + F.lit(whis) * iqr
+    fences = q.select(
+        *keys, "n", "q1", "median", "q3",
+        (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),
+        (F.col("q3") + F.lit(whis) * iqr).alias("upper_fence"),
     )
     x, lf, uf = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
-    tails = (
-        _join_summary(_valid(df), fences.select(*keys, "lower_fence", "upper_fence"), keys)
+    carried = ["n", "q1", "median", "q3", "lower_fence", "upper_fence"]
+    out = (
+        _join_summary(_valid(df), fences, keys)
         .groupBy(*keys)
         .agg(
+            *[F.first(c).alias(c) for c in carried],
             F.min(F.when(x >= lf, x)).alias("_lo"),
             F.max(F.when(x <= uf, x)).alias("_hi"),
-            F.sum(F.when((x < lf) | (x > uf), F.col("weight")).otherwise(0)).alias("outliers"),
+            F.sum(F.when((x < lf) | (x > uf), F.col("weight")).otherwise(0)).alias("_out"),
+        )
+        .select(
+            *keys,
+            F.col("n").cast("long").alias("n"), "q1", "median", "q3", "lower_fence", "upper_fence",
+            F.least(F.coalesce(F.col("_lo"), F.col("q1")), F.col("q1")).alias("lower_whisker"),
+            F.greatest(F.coalesce(F.col("_hi"), F.col("q3")), F.col("q3")).alias("upper_whisker"),
+            F.coalesce(F.col("_out"), F.lit(0)).cast("long").alias("outliers"),
         )
-    )
-    out = fences.join(tails, keys, "left").select(
-        *keys,
-        "n", "q1", "median", "q3", "lower_fence", "upper_fence",
-        F.least(F.coalesce(F.col("_lo"), F.col("q1")), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.coalesce(F.col("_hi"), F.col("q3")), F.col("q3")).alias("upper_whisker"),
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"),
     )
     return _finish(out, added)
 
@@ -308,12 +316,14 @@ def histogram(df: DataFrame, keys: Sequence[str] = (), bins: int | None = None)
     df, keys, added = _keyed(df, keys)
     valid = _valid(df)
     spread = valid.groupBy(*keys).agg(
-        F.sum("weight").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
+        F.sum("weight").alias("n"),
+        F.min("value").alias("lo"),
+        F.max("value").alias("hi"),
+        F.percentile(F.col("value"), [0.25, 0.75], F.col("weight")).alias("_q"),
     )
     if bins is None:
-        q = quartiles(df, keys).select(*keys, "q1", "q3")
-        spread = spread.join(q, keys).withColumn(
-            "k", auto_bin_count(F.col("n"), F.col("lo"), F.col("hi"), F.col("q1"), F.col("q3"))
+        spread = spread.withColumn(
+            "k", auto_bin_count(F.col("n"), F.col("lo"), F.col("hi"), F.col("_q")[0], F.col("_q")[1])
         )
     else:
         spread = spread.withColumn("k", F.lit(int(bins)))

@@ -4,10 +4,11 @@ The wide table (order lines left-joined to products, stores, customers and every
 exchange rate of the order day) repeats each line once per matching customer row and
 once per rate of its day, so it is several times larger than the order lines. None of
 the profile statistics needs the customer or rate columns, only how often each line is
-repeated. So the profile works on a *sales cube*: order lines grouped by product,
-store and quantity, weighted by the number of wide rows they stand for. Every
-statistic over the cube equals the same statistic over the wide rows, and the cube's
-size is bounded by products x stores x distinct quantities, whatever the data volume.
+repeated. So the profile works on a *sales cube*: order lines grouped by product and
+quantity, weighted by the number of wide rows they stand for, with the floor area
+kept as per-group sums. Every statistic over the cube equals the same statistic over
+the wide rows, and the cube's size is bounded by products x distinct quantities,
+whatever the data volume.
 
 Trimming standardizes unit cost, then unit price, then quantity, each step on the
 survivors of the previous one. Each step's mean and standard deviation are computed
@@ -24,15 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import profiling
-from shopfloor.operators.joins import broadcast_if_small, renamed, wide_sales, STORE_RENAMES
+from shopfloor.operators.joins import broadcast_if_small, wide_sales
 from shopfloor.session import materialize
 from shopfloor.sources.readers import RetailTables
 
 BOX_COLUMNS: tuple[str, ...] = ("quantity", "unit_price_usd", "unit_cost_usd")
-STATS_COLUMNS: tuple[str, ...] = ("quantity", "unit_price_usd", "unit_cost_usd", "square_meters")
 TRIM_ORDER: tuple[str, ...] = ("unit_cost_usd", "unit_price_usd", "quantity")
 FREQUENCY_LIMITS: dict[str, int] = {"product_name": 30, "brand": 40, "category": 40}
-CORRELATION_COLUMNS: tuple[str, ...] = ("unit_cost_usd", "unit_price_usd", "quantity", "square_meters")
 TRIM_LIMIT = 3.0
 
 _CUBE_PRODUCT_COLUMNS = ("product_name", "brand", "category", "unit_cost_usd", "unit_price_usd")
@@ -43,8 +42,8 @@ def line_weights(tables: RetailTables) -> DataFrame:
 
     weight = max(1, customer rows of its key) x max(1, rate rows of its order day).
     Only keys with two or more customer rows need a lookup, which keeps that side
-    small; days are few. Both lookups are broadcast after a size check, otherwise
-    joined by a shuffle.
+    small; it grows with the customers, so it is counted before being broadcast.
+    Days are few and come from the fixed-size rate table.
     """
     repeated_customers = (
         tables.customers.groupBy("customer_key")
@@ -54,7 +53,7 @@ def line_weights(tables: RetailTables) -> DataFrame:
     rates_per_day = tables.exchange_rates.groupBy("rate_date").agg(F.count(F.lit(1)).alias("rate_rows"))
     lines = tables.order_lines.select("customer_key", "order_date", "product_key", "store_key", "quantity")
     with_customers = lines.join(broadcast_if_small(repeated_customers), "customer_key", "left")
-    day_side = broadcast_if_small(rates_per_day)
+    day_side = rates_per_day
     with_days = with_customers.join(
         day_side, with_customers["order_date"].eqNullSafe(day_side["rate_date"]), "left"
     )
@@ -62,32 +61,121 @@ def line_weights(tables: RetailTables) -> DataFrame:
     return with_days.select("product_key", "store_key", "quantity", weight.cast("long").alias("weight"))
 
 
-def sales_cube(tables: RetailTables) -> DataFrame:
-    """Weighted wide rows: one row per product, store and quantity seen in the lines.
+def store_area_summary(stores: DataFrame) -> DataFrame:
+    """Per store key: its rows and the count, sum, sum of squares, min and max of their floor area."""
+    area = F.nanvl(F.col("square_meters").cast("double"), F.lit(None).cast("double"))
+    return stores.groupBy("store_key").agg(
+        F.count(F.lit(1)).alias("store_rows"),
+        F.count(area).alias("area_rows"),
+        F.sum(area).alias("area_total"),
+        F.sum(area * area).alias("area_squares"),
+        F.min(area).alias("area_lo"),
+        F.max(area).alias("area_hi"),
+    )
 
-    Columns: quantity, the product's name, brand, category, cost and price, the store's
-    floor area, and ``weight`` (the wide rows it stands for). Products and stores are
-    left-joined as in the wide table, so unknown keys keep their rows with nulls.
+
+def sales_cube(tables: RetailTables) -> DataFrame:
+    """Weighted wide rows: one row per product and quantity seen in the order lines.
+
+    ``weight`` is the number of wide rows the group stands for. Floor area varies
+    within a group (its lines come from many stores), so the group carries the
+    sufficient statistics of the area over its wide rows instead: ``area_weight``
+    (rows with an area), ``area_sum``, ``area_sq``, ``area_min`` and ``area_max``.
+    Products are left-joined after grouping, so unknown product keys keep their
+    rows with null attributes. The cube has at most products x distinct quantities
+    rows, whatever the number of order lines.
     """
-    grouped = line_weights(tables).groupBy("product_key", "store_key", "quantity").agg(
-        F.sum("weight").alias("weight")
+    lines = line_weights(tables)
+    per_store = lines.join(store_area_summary(tables.stores), "store_key", "left")
+    w = F.col("weight")
+    grouped = per_store.groupBy("product_key", "quantity").agg(
+        F.sum(w * F.coalesce(F.col("store_rows"), F.lit(1))).alias("weight"),
+        F.sum(w * F.coalesce(F.col("area_rows"), F.lit(0))).alias("area_weight"),
+        F.sum(w * F.col("area_total")).alias("area_sum"),
+        F.sum(w * F.col("area_squares")).alias("area_sq"),
+        F.min("area_lo").alias("area_min"),
+        F.max("area_hi").alias("area_max"),
     )
     products = tables.products.select("product_key", *_CUBE_PRODUCT_COLUMNS)
-    stores = tables.stores.select("store_key", "square_meters")
-    cube = grouped.join(broadcast_if_small(products), "product_key", "left").join(
-        broadcast_if_small(stores), "store_key", "left"
-    )
+    cube = grouped.join(products, "product_key", "left")
     return cube.select(
         "product_key",
-        "store_key",
         F.col("quantity").cast("double").alias("quantity"),
         "product_name",
         "brand",
         "category",
         F.col("unit_cost_usd").cast("double").alias("unit_cost_usd"),
         F.col("unit_price_usd").cast("double").alias("unit_price_usd"),
-        "square_meters",
-        "weight",
+        F.col("weight").cast("long").alias("weight"),
+        F.col("area_weight").cast("long").alias("area_weight"),
+        "area_sum",
+        "area_sq",
+        "area_min",
+        "area_max",
+    )
+
+
+def area_stats(cube: DataFrame) -> DataFrame:
+    """Column statistics of the floor area over the wide rows, from the cube's area sums."""
+    n = F.sum("area_weight")
+    s1, s2 = F.sum("area_sum"), F.sum("area_sq")
+    nd = n.cast("double")
+    var = (s2 - s1 * s1 / nd) / (nd - 1)
+    return cube.agg(
+        F.lit("square_meters").alias("column_name"),
+        F.coalesce(n, F.lit(0)).cast("long").alias("n"),
+        F.when(n > 0, s1 / nd).alias("mean"),
+        F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
+        F.min("area_min").alias("min"),
+        F.max("area_max").alias("max"),
+    )
+
+
+def correlation_from_cube(cube: DataFrame, value_cols=("unit_cost_usd", "unit_price_usd", "quantity"),
+                          area: str = "square_meters") -> DataFrame:
+    """Pairwise Pearson correlations (col_a, col_b, n, r) from the cube's sums.
+
+    Each value column is constant within a cube row, so its cross sums with the floor
+    area follow from the row's area sums. Every pair uses exactly the wide rows where
+    both columns are present. ``r`` is null when n < 2 or a column is constant there.
+    """
+    w, aw = F.col("weight"), F.col("area_weight")
+    sums: dict[tuple[str, str], list[Column]] = {}
+    cols = [*value_cols, area]
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            if a == area:
+                terms = [aw, F.col("area_sum"), F.col("area_sum"), F.col("area_sq"), F.col("area_sq"), F.col("area_sq")]
+            elif b == area:
+                x = F.col(a)
+                m = x.isNotNull()
+                terms = [F.when(m, aw), aw * x, F.when(m, F.col("area_sum")), aw * x * x,
+                         F.when(m, F.col("area_sq")), x * F.col("area_sum")]
+            else:
+                x, y = F.col(a), F.col(b)
+                m = x.isNotNull() & y.isNotNull()
+                terms = [F.when(m, w), F.when(m, w * x), F.when(m, w * y), F.when(m, w * x * x),
+                         F.when(m, w * y * y), F.when(m, w * x * y)]
+            sums[(a, b)] = terms
+    aggs = []
+    for k, (pair, terms) in enumerate(sums.items()):
+        for j, term in enumerate(terms):
+            aggs.append(F.sum(term.cast("double")).alias(f"s{k}_{j}"))
+    totals = cube.agg(*aggs)
+    rows = []
+    for k, (a, b) in enumerate(sums):
+        n, sa, sb, saa, sbb, sab = [F.col(f"s{k}_{j}") for j in range(6)]
+        var_a, var_b = saa - sa * sa / n, sbb - sb * sb / n
+        cov = sab - sa * sb / n
+        flat = (var_a <= F.abs(saa) * 1e-12) | (var_b <= F.abs(sbb) * 1e-12)
+        r = F.when((n >= 2) & ~flat, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
+        cell = F.struct(F.coalesce(n, F.lit(0.0)).cast("long").alias("n"), r.alias("r"))
+        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), cell.alias("c")))
+        if a != b:
+            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), cell.alias("c")))
+    return totals.select(F.explode(F.array(*rows)).alias("p")).select(
+        F.col("p.col_a").alias("col_a"), F.col("p.col_b").alias("col_b"),
+        F.col("p.c.n").alias("n"), F.col("p.c.r").cast("double").alias("r"),
     )
 
 
@@ -149,7 +237,8 @@ class WideProfile:
         return profiling.to_long(df, cols, F.col("weight"), keys)
 
     def column_stats(self) -> DataFrame:
-        return profiling.column_stats(self._long(self.cube, STATS_COLUMNS), ["column_name"])
+        values = profiling.column_stats(self._long(self.cube, BOX_COLUMNS), ["column_name"])
+        return values.unionByName(area_stats(self.cube))
 
     def box_summary(self) -> DataFrame:
         return profiling.box_summary(self._long(self.cube, BOX_COLUMNS), ["column_name"])
@@ -180,15 +269,19 @@ class WideProfile:
     @cached_property
     def _trim(self) -> tuple[list[TrimStep], list[DataFrame]]:
         current = self.cube
-        steps: list[TrimStep] = []
+        found: list[tuple[str, float | None, float | None, int]] = []
         survivors: list[DataFrame] = []
-        for i, col in enumerate(TRIM_ORDER, start=1):
+        for col in TRIM_ORDER:
             mean, std, rows_before = _step_stats(current, col)
             current = current.withColumn(col, zscore(F.col(col), mean, std)).where(inside(F.col(col)))
             survivors.append(current)
-            steps.append(TrimStep(i, col, mean, std, rows_before, -1))
-        after = [_total_weight(df) for df in survivors]
-        steps = [TrimStep(s.step, s.column_name, s.mean, s.stddev, s.rows_before, a) for s, a in zip(steps, after)]
+            found.append((col, mean, std, rows_before))
+        # Rows after a step are the rows before the next; only the last needs a count.
+        after = [b for _, _, _, b in found[1:]] + [_total_weight(current)]
+        steps = [
+            TrimStep(i, col, mean, std, before, rows_after)
+            for i, ((col, mean, std, before), rows_after) in enumerate(zip(found, after), start=1)
+        ]
         return steps, survivors
 
     @property
@@ -257,7 +350,7 @@ class WideProfile:
         return profiling.top_values(self.value_counts(), FREQUENCY_LIMITS)
 
     def correlation_matrix(self) -> DataFrame:
-        return profiling.correlation_matrix(self.scaled, CORRELATION_COLUMNS, F.col("weight"))
+        return correlation_from_cube(self.scaled)
 
     # -------------------------------------------------------------- row level
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import text_longer_than
-from shopfloor.operators.joins import broadcast_if_small
 from shopfloor.plans import reports
 from shopfloor.plans.catalog import TableCatalog
 from shopfloor.session import materialize
@@ -110,7 +109,7 @@ def _flag_rule(tables: RetailTables, name: str) -> DataFrame:
     if name in PRIMARY_KEYS:
         key = PRIMARY_KEYS[name]
         dups = _duplicate_keys(df, key).withColumn("_dup", F.lit(True))
-        df = df.join(broadcast_if_small(dups), key, "left")
+        df = df.join(dups, key, "left")
         conditions.insert(0, ("key_unique", F.coalesce(F.col("_dup"), F.lit(False))))
     for label, cond in reversed(conditions):
         rule = F.when(cond, F.lit(label)).otherwise(rule)

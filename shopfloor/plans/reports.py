@@ -3,7 +3,9 @@
 "Sales" means units sold (sum of quantity), never money. Every report that joins a
 dimension first totals the order lines per join key, so the shuffle carries one row
 per key and partition instead of every line, and the join then touches one row per
-key. Dimension tables are broadcast only after their size is checked.
+key. Joins follow the broadcast policy of ``shopfloor.operators.joins``: the fixed-size
+product and store tables are left to the planner's size estimate, customers are
+counted before any broadcast.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def product_totals(lines: DataFrame, products: DataFrame, *keys: str) -> DataFra
     the line profits, since price and cost are fixed per product.
     """
     per_product = units_per_key(lines, "product_key", *keys)
-    joined = per_product.join(broadcast_if_small(products), "product_key", "inner")
+    joined = per_product.join(products, "product_key", "inner")
     margin = F.col("unit_price_usd") - F.col("unit_cost_usd")
     return joined.withColumn("profit", F.col("units").cast("decimal(20,0)") * margin)
 
@@ -62,7 +64,7 @@ def store_totals(lines: DataFrame, stores: DataFrame, how: str = "inner") -> Dat
     per_store = units_per_key(lines, "store_key")
     if how == "left":
         return stores.join(per_store, "store_key", "left")
-    return per_store.join(broadcast_if_small(stores), "store_key", how)
+    return per_store.join(stores, "store_key", how)
 
 
 # ---------------------------------------------------------------- stored reports
@@ -263,7 +265,7 @@ def profit_by_store_location(
     """Units and gross profit per store country and state over known products and stores."""
     per_pair = product_totals(lines, products, "store_key")
     return (
-        per_pair.join(broadcast_if_small(stores), "store_key", "inner")
+        per_pair.join(stores, "store_key", "inner")
         .groupBy("country", "state")
         .agg(
             F.sum("units").cast("long").alias("total_units"),
@@ -393,7 +395,7 @@ def local_currency_revenue(
     per_group = product_totals(lines, products, "order_date", "currency_code")
     day_rates = rates.groupBy("rate_date", "currency").agg(F.avg("exchange").alias("rate"))
     priced = per_group.join(
-        broadcast_if_small(day_rates),
+        day_rates,
         (per_group["order_date"] == day_rates["rate_date"])
         & (per_group["currency_code"] == day_rates["currency"]),
         "left",

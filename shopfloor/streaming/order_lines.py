@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from shopfloor.functions.dates import try_parse_date
 from shopfloor.functions.text import normalize_nulls
-from shopfloor.operators.joins import broadcast_if_small
 from shopfloor.plans import reports
 from shopfloor.plans.catalog import TableCatalog
 
@@ -151,7 +150,7 @@ def stream_category_units(raw_stream: DataFrame, products: DataFrame, catalog: T
     """Units per product category; each batch joins the fixed cleaned products."""
     lines = raw_stream.select(F.col("product_key").cast("long").alias("product_key"),
                               F.col("quantity").cast("int").alias("quantity"))
-    joined = lines.join(broadcast_if_small(products.select("product_key", "category")), "product_key", "inner")
+    joined = lines.join(products.select("product_key", "category"), "product_key", "inner")
     totals = joined.groupBy("category").agg(F.sum("quantity").cast("long").alias("total_sales"))
     return _run(totals, checkpoint_dir, _snapshot_sink(catalog, table), "complete")
 
@@ -161,7 +160,7 @@ def stream_sales_percentage(raw_stream: DataFrame, stores: DataFrame, catalog: T
     """Units per known store and its share of the running total, recomputed each batch."""
     lines = raw_stream.select(F.col("store_key").cast("long").alias("store_key"),
                               F.col("quantity").cast("int").alias("quantity"))
-    joined = lines.join(broadcast_if_small(stores.select("store_key", "state")), "store_key", "inner")
+    joined = lines.join(stores.select("store_key", "state"), "store_key", "inner")
     totals = joined.groupBy("store_key", "state").agg(F.sum("quantity").cast("long").alias("total_sales"))
 
     def finish(snapshot: DataFrame) -> DataFrame:
@@ -184,7 +183,7 @@ def stream_daily_store_units(raw_stream: DataFrame, stores: DataFrame, catalog:
     events = parsed.select(day_start.alias("order_time"), "store_key", "quantity").withWatermark(
         "order_time", lateness
     )
-    known = events.join(broadcast_if_small(stores.select("store_key", "country", "state")), "store_key", "inner")
+    known = events.join(stores.select("store_key", "country", "state"), "store_key", "inner")
     daily = known.groupBy(F.window("order_time", "1 day").alias("day"), "store_key", "country", "state").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("total_sales")
     )
