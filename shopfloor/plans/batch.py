@@ -75,7 +75,7 @@ def run_retail_batch(
     cleaned = clean_tables(raw)
     kept = {}
     for name, df in cleaned.items():
-        kept[name] = materialize(df)
+        kept[name] = materialize(df, f"clean-{name}")
         results.append((f"clean_{name}", _count(kept[name])))
     tables = RetailTables.from_mapping(kept)
 

@@ -223,13 +223,13 @@ def _step_stats(df: DataFrame, col: str) -> tuple[float | None, float | None, in
 class WideProfile:
     """Profile of the wide sales table, computed on its weighted cube.
 
-    The cube is written to the shared checkpoint folder once and reused by every
-    statistic. ``steps`` and the trimmed frames follow the sequential trimming rule.
+    The cube is written once as a table in the shared checkpoint folder and reused by
+    every statistic. ``steps`` and the trimmed frames follow the sequential trimming rule.
     """
 
     def __init__(self, tables: RetailTables, cube: DataFrame | None = None):
         self.tables = tables
-        self.cube = cube if cube is not None else materialize(sales_cube(tables))
+        self.cube = cube if cube is not None else materialize(sales_cube(tables), "sales-cube")
 
     # -------------------------------------------------------------- untrimmed
 

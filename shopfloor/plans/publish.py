@@ -183,20 +183,22 @@ def report_builders(
     lines = tables.order_lines
     if share_line_totals:
         lines = materialize(
-            lines.groupBy("store_key", "product_key", "currency_code").agg(F.sum("quantity").alias("quantity"))
+            lines.groupBy("store_key", "product_key", "currency_code").agg(F.sum("quantity").alias("quantity")),
+            "line-totals",
         )
     p, s, c = tables.products, tables.stores, tables.customers
+    # Stored tables keep no row order, so the reports are stored unsorted.
     return {
-        "sales_percentage": lambda: reports.sales_percentage(lines, s),
+        "sales_percentage": lambda: reports.sales_percentage(lines, s, ordered=False),
         "customer_gender": lambda: reports.customer_gender(c),
-        "currency_sales": lambda: reports.currency_sales(lines),
-        "total_quantity_sold": lambda: reports.total_quantity_sold(lines, p),
-        "category_total_sales": lambda: reports.category_total_sales(lines, p),
-        "total_profit": lambda: reports.total_profit(lines, p),
-        "country_state_total_sales": lambda: reports.country_state_total_sales(lines, s),
+        "currency_sales": lambda: reports.currency_sales(lines, ordered=False),
+        "total_quantity_sold": lambda: reports.total_quantity_sold(lines, p, ordered=False),
+        "category_total_sales": lambda: reports.category_total_sales(lines, p, ordered=False),
+        "total_profit": lambda: reports.total_profit(lines, p, ordered=False),
+        "country_state_total_sales": lambda: reports.country_state_total_sales(lines, s, ordered=False),
         "sales_per_sqm": lambda: reports.sales_per_sqm(lines, s),
-        "store_location_sales": lambda: reports.store_location_sales(lines, s),
-        "age_group": lambda: reports.age_group(c, as_of),
+        "store_location_sales": lambda: reports.store_location_sales(lines, s, ordered=False),
+        "age_group": lambda: reports.age_group(c, as_of, ordered=False),
     }
 
 

@@ -55,6 +55,11 @@ def add_share(df: DataFrame, col: str, out: str) -> DataFrame:
     ).drop("_grand_total")
 
 
+def _ordered(df: DataFrame, ordered: bool, *cols) -> DataFrame:
+    """``df`` sorted by ``cols`` for presentation, or as it is when stored (tables keep no order)."""
+    return df.orderBy(*cols) if ordered else df
+
+
 def _bigint(col: str, alias: str | None = None) -> Column:
     return F.col(col).cast("long").alias(alias or col)
 
@@ -70,14 +75,13 @@ def store_totals(lines: DataFrame, stores: DataFrame, how: str = "inner") -> Dat
 # ---------------------------------------------------------------- stored reports
 
 
-def sales_percentage(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def sales_percentage(lines: DataFrame, stores: DataFrame, ordered: bool = True) -> DataFrame:
     """Units per known store and its percentage of all units sold through known stores."""
     totals = store_totals(lines, stores).select(
         "store_key", "state", _bigint("units", "total_sales")
     )
-    return add_share(totals, "total_sales", "percentage_of_total_sales").orderBy(
-        F.desc_nulls_last("total_sales"), "store_key"
-    )
+    shares = add_share(totals, "total_sales", "percentage_of_total_sales")
+    return _ordered(shares, ordered, F.desc_nulls_last("total_sales"), "store_key")
 
 
 def customer_gender(customers: DataFrame) -> DataFrame:
@@ -85,53 +89,50 @@ def customer_gender(customers: DataFrame) -> DataFrame:
     return customers.groupBy("gender").agg(F.count(F.lit(1)).alias("number_of_customers"))
 
 
-def currency_sales(lines: DataFrame) -> DataFrame:
+def currency_sales(lines: DataFrame, ordered: bool = True) -> DataFrame:
     """Units per currency code over every order line, without conversion."""
-    return (
-        lines.groupBy("currency_code")
-        .agg(F.sum("quantity").cast("long").alias("total_sales"))
-        .orderBy(F.desc_nulls_last("total_sales"), "currency_code")
-    )
+    totals = lines.groupBy("currency_code").agg(F.sum("quantity").cast("long").alias("total_sales"))
+    return _ordered(totals, ordered, F.desc_nulls_last("total_sales"), "currency_code")
 
 
-def total_quantity_sold(lines: DataFrame, products: DataFrame) -> DataFrame:
+def total_quantity_sold(lines: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
     """Units per product name over known products; products sharing a name merge."""
-    return (
+    totals = (
         product_totals(lines, products)
         .groupBy("product_name")
         .agg(F.sum("units").cast("long").alias("total_quantity_sold"))
-        .orderBy(F.desc_nulls_last("total_quantity_sold"), "product_name")
     )
+    return _ordered(totals, ordered, F.desc_nulls_last("total_quantity_sold"), "product_name")
 
 
-def category_total_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+def category_total_sales(lines: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
     """Units per product category over known products."""
-    return (
+    totals = (
         product_totals(lines, products)
         .groupBy("category")
         .agg(F.sum("units").cast("long").alias("total_sales"))
-        .orderBy(F.desc_nulls_last("total_sales"), "category")
     )
+    return _ordered(totals, ordered, F.desc_nulls_last("total_sales"), "category")
 
 
-def total_profit(lines: DataFrame, products: DataFrame) -> DataFrame:
+def total_profit(lines: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
     """Gross profit in US dollars per product name over known products."""
-    return (
+    totals = (
         product_totals(lines, products)
         .groupBy("product_name")
         .agg(F.sum("profit").cast(PROFIT_TYPE).alias("total_profit"))
-        .orderBy(F.desc_nulls_last("total_profit"), "product_name")
     )
+    return _ordered(totals, ordered, F.desc_nulls_last("total_profit"), "product_name")
 
 
-def country_state_total_sales(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def country_state_total_sales(lines: DataFrame, stores: DataFrame, ordered: bool = True) -> DataFrame:
     """Units per store country and state over known stores."""
-    return (
+    totals = (
         store_totals(lines, stores)
         .groupBy("country", "state")
         .agg(F.sum("units").cast("long").alias("total_sales"))
-        .orderBy(F.desc_nulls_last("total_sales"), "country", "state")
     )
+    return _ordered(totals, ordered, F.desc_nulls_last("total_sales"), "country", "state")
 
 
 def sales_per_sqm(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -148,19 +149,15 @@ def sales_per_sqm(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def store_location_sales(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def store_location_sales(lines: DataFrame, stores: DataFrame, ordered: bool = True) -> DataFrame:
     """Per store country and state: units, mean units of selling stores, store count."""
-    totals = store_totals(lines, stores, how="left")
-    return (
-        totals.groupBy("country", "state")
-        .agg(
-            zero_if_null(F.sum("units")).cast("long").alias("total_sales"),
-            zero_if_null(F.avg("units")).cast("double").alias("average_sales_per_store"),
-            F.count(F.lit(1)).alias("number_of_stores"),
-        )
-        .orderBy(
-            F.desc("total_sales"), F.desc("average_sales_per_store"), "country", "state"
-        )
+    totals = store_totals(lines, stores, how="left").groupBy("country", "state").agg(
+        zero_if_null(F.sum("units")).cast("long").alias("total_sales"),
+        zero_if_null(F.avg("units")).cast("double").alias("average_sales_per_store"),
+        F.count(F.lit(1)).alias("number_of_stores"),
+    )
+    return _ordered(
+        totals, ordered, F.desc("total_sales"), F.desc("average_sales_per_store"), "country", "state"
     )
 
 
@@ -181,14 +178,10 @@ def age_distribution(customers: DataFrame, as_of: dt.date | str | None = None) -
     )
 
 
-def age_group(customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def age_group(customers: DataFrame, as_of: dt.date | str | None = None, ordered: bool = True) -> DataFrame:
     """Customer rows per ten-year age band on ``as_of``; empty bands are absent."""
-    return (
-        with_age(customers, as_of)
-        .groupBy("age_range")
-        .agg(F.count(F.lit(1)).alias("number_of_customers"))
-        .orderBy("age_range")
-    )
+    counts = with_age(customers, as_of).groupBy("age_range").agg(F.count(F.lit(1)).alias("number_of_customers"))
+    return _ordered(counts, ordered, "age_range")
 
 
 # ---------------------------------------------------------------- further reports

@@ -33,11 +33,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "shopfloor", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared checkpoint folder and read it back.
 
-    Later jobs read the written copy instead of recomputing the plan, and a lost
-    executor costs a re-read, not a recomputation from the raw tables.
+    The plan is computed exactly once; later jobs read the written copy, which also
+    gives the planner real file sizes. A lost executor costs a re-read of files on
+    shared storage, not a recomputation from the raw tables.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

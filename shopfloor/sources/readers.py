@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.functions.text import NULL_TOKENS, normalize_nulls
-from shopfloor.sources.schemas import TABLE_NAMES, text_schema
+from shopfloor.sources.schemas import RAW_PARQUET_DDL, TABLE_NAMES, text_schema
 
 # Customers are exported in Latin-1; every other extract is UTF-8.
 FILE_ENCODINGS: dict[str, str] = {"customers": "ISO-8859-1"}
@@ -44,10 +44,19 @@ def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
 
 
 def read_raw_table(
-    spark: SparkSession, data_dir: str, name: str, tokens: Iterable[str] = NULL_TOKENS
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    tokens: Iterable[str] = NULL_TOKENS,
+    declared: bool = True,
 ) -> DataFrame:
-    """One raw extract stored as Parquet, with the null-token rule on its text columns."""
-    return normalize_nulls(spark.read.parquet(table_path(data_dir, name)), tokens=tokens)
+    """One raw extract stored as Parquet, with the null-token rule on its text columns.
+
+    With ``declared`` the file is read with the known raw layout instead of
+    discovering the schema from file footers.
+    """
+    reader = spark.read.schema(RAW_PARQUET_DDL[name]) if declared else spark.read
+    return normalize_nulls(reader.parquet(table_path(data_dir, name)), tokens=tokens)
 
 
 def read_raw_tables(

@@ -62,6 +62,26 @@ CLEAN_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
     ),
 }
 
+# Layout of the raw extracts as they are kept in Parquet: keys and measures typed,
+# dates and money still text. Reading with it skips schema discovery.
+RAW_PARQUET_DDL: dict[str, str] = {
+    "order_lines": (
+        "order_number bigint, line_item int, order_date string, delivery_date string, "
+        "customer_key bigint, store_key bigint, product_key bigint, quantity int, "
+        "currency_code string, received_at timestamp"
+    ),
+    "products": (
+        "product_key bigint, product_name string, brand string, color string, unit_cost_usd string, "
+        "unit_price_usd string, subcategory_key bigint, subcategory string, category_key bigint, category string"
+    ),
+    "stores": "store_key bigint, country string, state string, square_meters double, open_date string",
+    "customers": (
+        "customer_key bigint, gender string, name string, city string, state_code string, state string, "
+        "zip_code string, country string, continent string, birthday string"
+    ),
+    "exchange_rates": "rate_date string, currency string, exchange double",
+}
+
 # Integer columns that a stored table declares, per table (checked for nulls).
 INTEGER_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_lines": ("order_number", "line_item", "customer_key", "store_key", "product_key", "quantity"),
