@@ -32,6 +32,44 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+# A join key is hot when it holds more than this share of the rows on the large side.
+# There can be at most 1 / HOT_KEY_SHARE hot keys, so their list is small.
+HOT_KEY_SHARE = 0.001
+
+
+def join_growing_side(
+    big: DataFrame,
+    side: DataFrame,
+    key: str,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Join a large table to a side that grows with the data, robust to hot keys.
+
+    A side of at most ``max_rows`` rows is broadcast. Otherwise the rows of ``big``
+    are counted per key (a partial aggregation), and keys holding more than
+    ``hot_share`` of them are split off: their rows join a broadcast of the side's
+    rows for those keys, while all other keys shuffle-join as usual. So a key with a
+    third of all rows never lands in a single task. ``how`` is inner or left.
+    """
+    if row_count_at_most(side, max_rows):
+        return big.join(F.broadcast(side), key, how)
+    per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = big.agg(F.count(F.lit(1))).scalar()
+    # At most 1 / hot_share keys can pass this filter.
+    hot = [r[0] for r in per_key.where(F.col("_rows") > total * F.lit(hot_share)).select(key).collect()]
+    if not hot:
+        return big.join(side, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_side = side.where(is_hot)
+    hot_part = big.where(is_hot).join(
+        F.broadcast(hot_side) if row_count_at_most(hot_side, max_rows) else hot_side, key, how
+    )
+    cold_part = big.where(~is_hot).join(side.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
 
@@ -62,9 +100,9 @@ def with_customers(lines: DataFrame, customers: DataFrame, how: str = "left") ->
 
     Customer keys are not unique, so a repeated customer row repeats the line. The
     customer table grows with the data: it is broadcast only below the row bound,
-    otherwise both sides shuffle on the key and adaptive execution splits hot keys.
+    otherwise the join splits off hot buyers (see ``join_growing_side``).
     """
-    return lines.join(broadcast_if_small(renamed(customers, CUSTOMER_RENAMES)), "customer_key", how)
+    return join_growing_side(lines, renamed(customers, CUSTOMER_RENAMES), "customer_key", how)
 
 
 def with_rates(lines: DataFrame, rates: DataFrame, match_currency: bool = False) -> DataFrame:

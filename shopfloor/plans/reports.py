@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import age_band, age_years
 from shopfloor.functions.text import safe_ratio, zero_if_null
-from shopfloor.operators.joins import broadcast_if_small
+from shopfloor.operators.joins import join_growing_side
 
 PROFIT_TYPE = "decimal(38,2)"
 
@@ -324,7 +324,7 @@ def top_stores_per_country(lines: DataFrame, stores: DataFrame, k: int = 3) -> D
 def _customer_units(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer row: its key's units and lines (a repeated customer row repeats them)."""
     per_key = units_per_key(lines, "customer_key")
-    return per_key.join(broadcast_if_small(customers), "customer_key", "inner")
+    return join_growing_side(per_key, customers, "customer_key", "inner")
 
 
 def units_by_customer_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
