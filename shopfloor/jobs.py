@@ -330,3 +330,12 @@ def report_reconciliation(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF
         _lines(spark, data_dir), _products(spark, data_dir), _stores(spark, data_dir),
         _customers(spark, data_dir), as_of,
     )
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_table(spark, data_dir, "order_lines")
+    return reports.late_arrivals(cleaning.clean_order_lines(raw, fill_delivery=False))
+
+
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.resent_lines(read_raw_table(spark, data_dir, "order_lines"))

@@ -500,3 +500,35 @@ def report_reconciliation(
     diff = F.abs(F.col("left_value") - F.col("right_value"))
     agrees = F.when(F.col("check_name") == "percent_total", diff <= F.lit(tolerance)).otherwise(diff == 0)
     return out.withColumn("agrees", agrees)
+
+
+def late_arrivals(parsed_lines: DataFrame) -> DataFrame:
+    """Lines per whole days between the order date and the line's arrival (received_at, UTC day).
+
+    Sizes the lateness a stream must allow before closing a day. ``parsed_lines`` are
+    order lines with parsed dates.
+    """
+    arrival_day = F.to_date(F.col("received_at"))
+    return (
+        parsed_lines.groupBy(F.datediff(arrival_day, F.col("order_date")).cast("int").alias("days_late"))
+        .agg(_lines(), F.sum("quantity").cast("long").alias("units"))
+        .orderBy("days_late")
+    )
+
+
+def resent_lines(lines: DataFrame) -> DataFrame:
+    """Order lines sent more than once: per (order_number, line_item) with two or more rows,
+    the rows, the distinct arrival times among them and the first and last arrival.
+
+    Identical resends share one arrival time; later resends add arrival times.
+    """
+    return (
+        lines.groupBy("order_number", "line_item")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.countDistinct("received_at").alias("arrivals"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+        .where(F.col("copies") > 1)
+    )

@@ -267,3 +267,15 @@ REPORT_RECONCILIATION_SQL = "\nUNION ALL\n".join(
         )
     ]
 )
+
+LATE_ARRIVALS_SQL = with_cleaned("""
+SELECT CAST(date_diff('day', order_date, CAST(received_at AS DATE)) AS INTEGER) AS days_late,
+       count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM clean_order_lines GROUP BY 1
+""")
+
+RESENT_LINES_SQL = with_cleaned("""
+SELECT order_number, line_item, count(*) AS copies, count(DISTINCT received_at) AS arrivals,
+       min(CAST(received_at AS TIMESTAMP)) AS first_received, max(CAST(received_at AS TIMESTAMP)) AS last_received
+FROM raw_order_lines GROUP BY order_number, line_item HAVING count(*) > 1
+""")
