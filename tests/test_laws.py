@@ -57,3 +57,24 @@ def test_histograms_cover_every_value(spark, odd):
     assert total(profile.log_price_histogram(), "rows") == profile.scaled.where(
         F.col("unit_price_usd") > 0
     ).agg(F.sum("weight")).first()[0]
+
+
+def test_approx_quartiles_are_present_values_within_rank(spark, odd):
+    import bisect
+
+    from shopfloor.operators.cleaning_sql import with_cleaned, WIDE_SALES_BODY
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(
+        odd,
+        with_cleaned(f"SELECT quantity::DOUBLE, unit_price_usd::DOUBLE, unit_cost_usd::DOUBLE FROM ({WIDE_SALES_BODY})"),
+    )
+    columns = {"quantity": 0, "unit_price_usd": 1, "unit_cost_usd": 2}
+    for r in jobs.approx_box_summary(spark, odd).collect():
+        values = sorted(row[columns[r.column_name]] for row in rows if row[columns[r.column_name]] is not None)
+        n = len(values)
+        assert r.n == n and r.q1 <= r.median <= r.q3
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            first, last = bisect.bisect_left(values, q) + 1, bisect.bisect_right(values, q)
+            assert first <= last, f"{q} is not a value of {r.column_name}"
+            assert first - 0.01 * n <= p * n <= last + 0.01 * n
