@@ -27,11 +27,6 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; else leave it to the planner."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 # A join key is hot when it holds more than this share of the rows on the large side.
 # There can be at most 1 / HOT_KEY_SHARE hot keys, so their list is small.
 HOT_KEY_SHARE = 0.001

@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.operators import profiling
+from shopfloor.operators import profiling, scaling
 from shopfloor.operators.joins import join_growing_side, wide_sales
 from shopfloor.session import materialize
 from shopfloor.sources.readers import RetailTables
@@ -32,7 +32,7 @@ from shopfloor.sources.readers import RetailTables
 BOX_COLUMNS: tuple[str, ...] = ("quantity", "unit_price_usd", "unit_cost_usd")
 TRIM_ORDER: tuple[str, ...] = ("unit_cost_usd", "unit_price_usd", "quantity")
 FREQUENCY_LIMITS: dict[str, int] = {"product_name": 30, "brand": 40, "category": 40}
-TRIM_LIMIT = 3.0
+TRIM_LIMIT = scaling.Z_LIMIT
 
 _CUBE_PRODUCT_COLUMNS = ("product_name", "brand", "category", "unit_cost_usd", "unit_price_usd")
 
@@ -190,37 +190,6 @@ class TrimStep:
     rows_after: int
 
 
-def zscore(col: Column, mean: float | None, stddev: float | None) -> Column:
-    """(x - mean) / stddev in double precision; null when the deviation is 0 or unknown."""
-    if mean is None or stddev is None or stddev == 0:
-        return F.lit(None).cast("double")
-    return (col.cast("double") - F.lit(float(mean))) / F.lit(float(stddev))
-
-
-def inside(z: Column, limit: float = TRIM_LIMIT) -> Column:
-    """-limit < z < limit, strictly; a null z is outside."""
-    return F.coalesce((z > -limit) & (z < limit), F.lit(False))
-
-
-def _step_stats(df: DataFrame, col: str) -> tuple[float | None, float | None, int]:
-    """Mean and sample standard deviation of ``col`` over weighted rows, and their total weight."""
-    w, x = F.col("weight"), F.col(col)
-    first = df.agg(
-        F.sum(w).alias("rows"),
-        F.sum(F.when(x.isNotNull(), w)).alias("n"),
-        F.sum(w * x).alias("s"),
-    ).first()
-    rows = int(first["rows"] or 0)
-    n = int(first["n"] or 0)
-    if n == 0:
-        return None, None, rows
-    mean = first["s"] / n
-    if n < 2:
-        return mean, None, rows
-    m2 = df.agg(F.sum(w * F.pow(x - F.lit(mean), 2)).alias("ss")).first()["ss"]
-    return mean, (max(m2, 0.0) / (n - 1)) ** 0.5, rows
-
-
 class WideProfile:
     """Profile of the wide sales table, computed on its weighted cube.
 
@@ -269,19 +238,12 @@ class WideProfile:
 
     @cached_property
     def _trim(self) -> tuple[list[TrimStep], list[DataFrame]]:
-        current = self.cube
-        found: list[tuple[str, float | None, float | None, int]] = []
-        survivors: list[DataFrame] = []
-        for col in TRIM_ORDER:
-            mean, std, rows_before = _step_stats(current, col)
-            current = current.withColumn(col, zscore(F.col(col), mean, std)).where(inside(F.col(col)))
-            survivors.append(current)
-            found.append((col, mean, std, rows_before))
+        final, scales, survivors = scaling.trim_outliers(self.cube, TRIM_ORDER, TRIM_LIMIT, weight="weight")
         # Rows after a step are the rows before the next; only the last needs a count.
-        after = [b for _, _, _, b in found[1:]] + [_total_weight(current)]
+        after = [s.rows for s in scales[1:]] + [_total_weight(final)]
         steps = [
-            TrimStep(i, col, mean, std, before, rows_after)
-            for i, ((col, mean, std, before), rows_after) in enumerate(zip(found, after), start=1)
+            TrimStep(i, s.column_name, s.mean, s.stddev, s.rows, rows_after)
+            for i, (s, rows_after) in enumerate(zip(scales, after), start=1)
         ]
         return steps, survivors
 
@@ -314,22 +276,14 @@ class WideProfile:
     @cached_property
     def scaled(self) -> DataFrame:
         """The trimmed cube with unit_price_usd min-max scaled to [0, 1]."""
-        bounds = self.trimmed.agg(F.min("unit_price_usd").alias("lo"), F.max("unit_price_usd").alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        if lo is None or hi is None or hi == lo:
-            scaled = F.lit(None).cast("double")
-        else:
-            scaled = (F.col("unit_price_usd") - F.lit(lo)) / F.lit(hi - lo)
-        return self.trimmed.withColumn("unit_price_usd", scaled)
+        return scaling.minmax_scale(self.trimmed, "unit_price_usd")
 
     def price_profile(self) -> DataFrame:
         shape = profiling.shape_stats(self._long(self.scaled, ["unit_price_usd"]))
         return shape.select("n", "skewness")
 
     def log_price_histogram(self) -> DataFrame:
-        positive = self.scaled.where(F.col("unit_price_usd") > 0).withColumn(
-            "log_price", F.log(F.col("unit_price_usd"))
-        )
+        positive = scaling.log_transform(self.scaled.where(F.col("unit_price_usd") > 0), "unit_price_usd", "log_price")
         return profiling.histogram(self._long(positive, ["log_price"])).select("bin", "lower", "upper", "rows")
 
     def cost_profile(self, pivot: float = 3.0) -> DataFrame:
@@ -366,9 +320,9 @@ class WideProfile:
         keep = F.lit(True)
         out = wide
         for s in self.steps:
-            z = zscore(F.col(s.column_name), s.mean, s.stddev)
+            z = scaling.zscore(F.col(s.column_name), s.mean, s.stddev)
             out = out.withColumn(s.column_name, z)
-            keep = keep & inside(F.col(s.column_name))
+            keep = keep & scaling.inside(F.col(s.column_name), TRIM_LIMIT)
         return out.where(keep).select(*cols)
 
 

@@ -26,6 +26,7 @@ from shopfloor.sources.schemas import (
     MAX_TEXT_LENGTH,
     PRIMARY_KEYS,
     TABLE_NAMES,
+    clean_ddl,
     text_columns,
 )
 
@@ -117,6 +118,17 @@ def _flag_rule(tables: RetailTables, name: str) -> DataFrame:
     return df.select(*cols, rule.alias("_rule"))
 
 
+def create_tables(catalog: TableCatalog) -> list[str]:
+    """Create each of the five cleaned tables, empty and with its declared types, unless
+    it exists already; returns the names created. Later loads then append to them."""
+    created = []
+    for name in TABLE_NAMES:
+        empty = catalog.spark.createDataFrame([], clean_ddl(name))
+        if catalog.write(empty, name, mode="ignore").stored:
+            created.append(name)
+    return created
+
+
 def _typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS[name]])
 

@@ -100,3 +100,39 @@ def test_top_values_ranks_ties_by_value(spark):
     got = profiling.top_values(counts, {"brand": 2}).orderBy("rank").collect()
     assert [(r.value, r.rank) for r in got] == [("a", 1), ("b", 2)]
     assert math.isfinite(got[0].rows)
+
+
+def test_scaling_operators(spark):
+    from shopfloor.operators import scaling
+
+    df = spark.createDataFrame([(10.0,), (20.0,), (30.0,)], "x double")
+    scaled = scaling.log_transform(scaling.minmax_scale(df, "x", out="s"), "s", "l").orderBy("x").collect()
+    assert [r.s for r in scaled] == [0.0, 0.5, 1.0]
+    assert scaled[0].l is None and scaled[1].l == pytest.approx(-0.693147, abs=1e-6) and scaled[2].l == 0.0
+    z = scaling.standardize(df, "x", out="z").orderBy("x").collect()
+    assert [r.z for r in z] == [-1.0, 0.0, 1.0] and [r.x for r in z] == [10.0, 20.0, 30.0]
+
+
+def test_zscore_filter_bounds(spark):
+    from shopfloor.operators import scaling
+
+    df = spark.createDataFrame([(-3.0,), (2.999,), (3.0,), (None,)], "z double")
+    assert [r.z for r in scaling.zscore_filter(df, "z").collect()] == [2.999]
+
+
+def test_sequential_trim_differs_from_single_filter(spark):
+    from shopfloor.operators import scaling
+
+    # Made-up rows: a cost outlier whose removal turns another row's price into an outlier.
+    rows = [(1.0, 10.0)] * 20 + [(1000.0, 10.0)] + [(1.0, 60.0)]
+    df = spark.createDataFrame(rows, "cost double, price double")
+    final, scales, _ = scaling.trim_outliers(df, ["cost", "price"])
+    assert [s.rows for s in scales] == [22, 21]
+    assert final.count() == 20
+
+
+def test_approx_quartiles_sketch(spark):
+    values = [float(v) for v in range(1, 1001)]
+    row = profiling.approx_quartiles(long_frame(spark, values), ["column_name"]).first()
+    for q, p in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
+        assert q in values and abs(values.index(q) + 1 - p * 1000) <= 10
