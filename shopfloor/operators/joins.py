@@ -65,15 +65,17 @@ def join_growing_side(
     return hot_part.unionByName(cold_part)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
 
     Only when the input has fewer splits than that, as a few large files do: before a
     join that multiplies rows it is cheaper to move the narrow input than to build all
-    output rows in a handful of tasks. Inputs with enough splits are left as they are.
+    output rows in a handful of tasks. Rows are hashed on ``key``, which must have no
+    hot value (an order number: an order has a few lines). Inputs with enough splits
+    are left as they are.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
 
 
 def renamed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
@@ -119,7 +121,7 @@ def wide_sales(tables: RetailTables, match_currency: bool = False) -> DataFrame:
 
     Every line survives; a line yields one row per combination of its matches.
     """
-    wide = with_products(spread(tables.order_lines), tables.products)
+    wide = with_products(spread(tables.order_lines, "order_number"), tables.products)
     wide = with_stores(wide, tables.stores)
     wide = with_customers(wide, tables.customers)
     wide = with_rates(wide, tables.exchange_rates, match_currency=match_currency)

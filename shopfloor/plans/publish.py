@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from shopfloor.sources.schemas import (
 )
 
 QUARANTINE = "quarantine"
+# Independent table writes submitted at once; Spark runs their jobs side by side.
+CONCURRENT_WRITES = 4
 REPORT_NAMES: tuple[str, ...] = (
     "sales_percentage",
     "customer_gender",
@@ -152,12 +155,12 @@ def publish_tables(
         if found:
             listing = "; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violations}" for r in found)
             raise ConstraintViolation(f"tables break stored-table rules, nothing written: {listing}")
-    results = []
+    goods = {}
     held_parts = []
     for name in TABLE_NAMES:
         flagged = _flag_rule(tables, name)
         cols = [c for c, _ in CLEAN_COLUMNS[name]]
-        good = _typed(flagged.where(F.col("_rule").isNull()), name)
+        goods[name] = _typed(flagged.where(F.col("_rule").isNull()), name)
         held_parts.append(
             flagged.where(F.col("_rule").isNotNull()).select(
                 F.lit(name).alias("table_name"),
@@ -165,8 +168,10 @@ def publish_tables(
                 F.to_json(F.struct(*cols)).alias("row"),
             )
         )
-        written = catalog.write(good, name, mode=mode)
-        results.append((name, written.rows_written if written.stored else catalog.rows(name)))
+    catalog.commits()
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = dict(zip(goods, pool.map(lambda n: catalog.write(goods[n], n, mode=mode), goods)))
+    results = [(n, w.rows_written if w.stored else catalog.rows(n)) for n, w in written.items()]
     held = held_parts[0]
     for part in held_parts[1:]:
         held = held.unionByName(part)
@@ -227,13 +232,9 @@ def publish_reports(
     """
     pending = [n for n in REPORT_NAMES if mode != "ignore" or not catalog.exists(n)]
     builders = report_builders(tables, as_of) if pending else {}
-    out = []
-    for name in REPORT_NAMES:
-        if name in pending:
-            result = catalog.write(builders[name](), name, mode=mode)
-            out.append((name, result.stored, catalog.rows(name)))
-        else:
-            out.append((name, False, catalog.rows(name)))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        stored = dict(zip(pending, pool.map(lambda n: catalog.write(builders[n](), n, mode=mode).stored, pending)))
+    out = [(name, stored.get(name, False), catalog.rows(name)) for name in REPORT_NAMES]
     return catalog.spark.createDataFrame(out, "report_name string, stored boolean, rows bigint")
 
 
