@@ -272,17 +272,18 @@ def customer_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and gross profit per buying customer key over known products.
 
     Customers are not joined: unknown keys keep their rows and repeated customer rows
-    multiply nothing. Lines are totalled per (customer, product) first; the product
-    margin then prices each pair exactly.
+    multiply nothing. Each line is priced by a map-side join to the fixed-size product
+    table, then one aggregation per customer key runs with partial sums before its
+    shuffle (a customer with many lines is combined within each task first).
     """
-    return (
-        product_totals(lines, products, "customer_key")
-        .groupBy("customer_key")
-        .agg(
-            F.sum("lines").cast("long").alias("lines"),
-            F.sum("units").cast("long").alias("total_units"),
-            F.sum("profit").cast(PROFIT_TYPE).alias("total_profit"),
-        )
+    priced = lines.select("customer_key", "product_key", "quantity").join(
+        products.select("product_key", "unit_price_usd", "unit_cost_usd"), "product_key", "inner"
+    )
+    profit = F.col("quantity").cast("decimal(20,0)") * (F.col("unit_price_usd") - F.col("unit_cost_usd"))
+    return priced.groupBy("customer_key").agg(
+        _lines(),
+        F.sum("quantity").cast("long").alias("total_units"),
+        F.sum(profit).cast(PROFIT_TYPE).alias("total_profit"),
     )
 
 
@@ -381,29 +382,29 @@ def local_currency_revenue(
     """Revenue per currency code and order year, in US dollars and in the local currency.
 
     A line's rate is the mean of the rate rows of its own day and currency (exact
-    text), so repeated rate rows do not multiply it. Lines are first totalled per
-    (product, day, currency): price and rate are fixed within such a group, so the
-    revenues stay exact.
+    text), so repeated rate rows do not multiply it. Products and day rates are small
+    fixed-size tables joined to each line on the map side; the only shuffle carries
+    partial sums per currency and year. Revenues stay exact decimals until the final
+    conversion of the local sum to double.
     """
-    per_group = product_totals(lines, products, "order_date", "currency_code")
     day_rates = rates.groupBy("rate_date", "currency").agg(F.avg("exchange").alias("rate"))
-    priced = per_group.join(
+    priced = lines.select("product_key", "order_date", "currency_code", "quantity").join(
+        products.select("product_key", "unit_price_usd"), "product_key", "inner"
+    )
+    with_rate = priced.join(
         day_rates,
-        (per_group["order_date"] == day_rates["rate_date"])
-        & (per_group["currency_code"] == day_rates["currency"]),
+        (priced["order_date"] == day_rates["rate_date"]) & (priced["currency_code"] == day_rates["currency"]),
         "left",
     )
-    revenue_usd = F.col("units").cast("decimal(20,0)") * F.col("unit_price_usd")
+    revenue_usd = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price_usd")
     return (
-        priced.withColumn("revenue_usd", revenue_usd)
+        with_rate.withColumn("revenue_usd", revenue_usd)
         .groupBy("currency_code", F.year("order_date").alias("order_year"))
         .agg(
-            F.sum("lines").cast("long").alias("lines"),
+            _lines(),
             F.sum("revenue_usd").cast(PROFIT_TYPE).alias("revenue_usd"),
             F.sum(F.col("revenue_usd") * F.col("rate")).cast("double").alias("revenue_local"),
-            F.sum(F.when(F.col("rate").isNull(), F.col("lines")).otherwise(0))
-            .cast("long")
-            .alias("lines_without_rate"),
+            F.count_if(F.col("rate").isNull()).alias("lines_without_rate"),
         )
         .orderBy("currency_code", "order_year")
     )
