@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, used to test them.
+"""Check SQL (DuckDB dialect) for the cleaning jobs, used to test them.
 
 The raw extracts are expected as relations named ``order_lines``, ``products``,
 ``stores``, ``customers`` and ``exchange_rates``. ``with_cleaned(body)`` wraps a query

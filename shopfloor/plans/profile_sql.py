@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wide-table profile, used to test it.
+"""Check SQL (DuckDB dialect) for the wide-table profile, used to test it.
 
 These statements build the wide table row by row and compute every statistic over
 those rows directly, so they check the weighted-cube shortcut of ``profile.py``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-table checks, used to test them."""
+"""Check SQL (DuckDB dialect) for the stored-table checks, used to test them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from shopfloor.operators.cleaning_sql import with_cleaned
 from shopfloor.sources.schemas import INTEGER_COLUMNS, MAX_TEXT_LENGTH, PRIMARY_KEYS, TABLE_NAMES, text_columns
 
 
-def _checks() -> str:
+def _rule_counts() -> str:
     parts = []
     for name in TABLE_NAMES:
         rel = f"clean_{name}"
@@ -29,7 +29,7 @@ def _checks() -> str:
     return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE violations > 0"
 
 
-CONSTRAINT_VIOLATIONS_SQL = with_cleaned(_checks())
+CONSTRAINT_VIOLATIONS_SQL = with_cleaned(_rule_counts())
 
 
 def _held_condition(name: str) -> str:

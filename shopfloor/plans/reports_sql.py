@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, used to test them.
+"""Check SQL (DuckDB dialect) for the reports, used to test them.
 
 Each statement restates a report over the cleaned tables straight from its
 definition, joining line by line without any pre-aggregation.

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw Parquet tables and compare with Spark rows."""
+"""Run check SQL in DuckDB over the raw Parquet tables and compare with Spark rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the raw tables."""
+"""Every query with check SQL returns the same rows as DuckDB on the raw tables."""
 
 import importlib
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from shopfloor import jobs
-from tests.oracle import compare
+from tests.duckdb_check import compare
 
 SQL_MODULES = (
     "shopfloor.operators.cleaning_sql",
@@ -18,7 +18,7 @@ SQL_MODULES = (
 LARGE = {"wide_sales", "trimmed_wide_sales"}
 
 
-def reference_statements() -> dict[str, str]:
+def check_statements() -> dict[str, str]:
     out = {}
     for name in SQL_MODULES:
         for key, value in vars(importlib.import_module(name)).items():
@@ -27,12 +27,12 @@ def reference_statements() -> dict[str, str]:
     return out
 
 
-STATEMENTS = reference_statements()
+STATEMENTS = check_statements()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_check_sql(spark, data_root, folder, name):
     if folder == "odd" and name in LARGE:
         pytest.skip("row-level wide tables are compared at sf0.001")
     data_dir = os.path.join(data_root, folder)

@@ -63,7 +63,7 @@ def test_approx_quartiles_are_present_values_within_rank(spark, odd):
     import bisect
 
     from shopfloor.operators.cleaning_sql import with_cleaned, WIDE_SALES_BODY
-    from tests.oracle import duckdb_rows
+    from tests.duckdb_check import duckdb_rows
 
     _, rows = duckdb_rows(
         odd,
