@@ -146,7 +146,7 @@ def kurtosis_label(value: Column, pivot: float = 3.0) -> Column:
     """`Leptokurtic` above ``pivot``, `Platykurtic` below, otherwise `Mesokurtic` (null too).
 
     The default pivot of 3 compares excess kurtosis with the plain kurtosis of a
-    normal curve, as the original report did; ``pivot=0`` is the textbook reading.
+    normal curve, as these reports always have; ``pivot=0`` is the textbook reading.
     """
     return (
         F.when(value > pivot, "Leptokurtic")
