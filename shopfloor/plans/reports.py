@@ -95,12 +95,24 @@ def currency_sales(lines: DataFrame, ordered: bool = True) -> DataFrame:
     return _ordered(totals, ordered, F.desc_nulls_last("total_sales"), "currency_code")
 
 
-def total_quantity_sold(lines: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
+def _by_name(df: DataFrame, collation: str | None, *aggs: Column) -> DataFrame:
+    """Group by product name, as exact text or under ``collation`` (e.g. ``UNICODE_CI_AI``
+    to merge names differing only in case or accents; the smallest variant is shown)."""
+    if collation is None:
+        return df.groupBy("product_name").agg(*aggs)
+    return (
+        df.groupBy(F.collate(F.col("product_name"), collation).alias("_name"))
+        .agg(F.min("product_name").alias("product_name"), *aggs)
+        .drop("_name")
+    )
+
+
+def total_quantity_sold(
+    lines: DataFrame, products: DataFrame, ordered: bool = True, collation: str | None = None
+) -> DataFrame:
     """Units per product name over known products; products sharing a name merge."""
-    totals = (
-        product_totals(lines, products)
-        .groupBy("product_name")
-        .agg(F.sum("units").cast("long").alias("total_quantity_sold"))
+    totals = _by_name(
+        product_totals(lines, products), collation, F.sum("units").cast("long").alias("total_quantity_sold")
     )
     return _ordered(totals, ordered, F.desc_nulls_last("total_quantity_sold"), "product_name")
 
@@ -115,12 +127,12 @@ def category_total_sales(lines: DataFrame, products: DataFrame, ordered: bool =
     return _ordered(totals, ordered, F.desc_nulls_last("total_sales"), "category")
 
 
-def total_profit(lines: DataFrame, products: DataFrame, ordered: bool = True) -> DataFrame:
+def total_profit(
+    lines: DataFrame, products: DataFrame, ordered: bool = True, collation: str | None = None
+) -> DataFrame:
     """Gross profit in US dollars per product name over known products."""
-    totals = (
-        product_totals(lines, products)
-        .groupBy("product_name")
-        .agg(F.sum("profit").cast(PROFIT_TYPE).alias("total_profit"))
+    totals = _by_name(
+        product_totals(lines, products), collation, F.sum("profit").cast(PROFIT_TYPE).alias("total_profit")
     )
     return _ordered(totals, ordered, F.desc_nulls_last("total_profit"), "product_name")
 

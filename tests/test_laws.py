@@ -78,3 +78,23 @@ def test_approx_quartiles_are_present_values_within_rank(spark, odd):
             first, last = bisect.bisect_left(values, q) + 1, bisect.bisect_right(values, q)
             assert first <= last, f"{q} is not a value of {r.column_name}"
             assert first - 0.01 * n <= p * n <= last + 0.01 * n
+
+
+def test_names_merge_under_a_collation(spark):
+    from decimal import Decimal
+
+    from shopfloor.plans import reports
+
+    # Made-up products whose names differ only in case and accents, and their lines.
+    products = spark.createDataFrame(
+        [(1, "Télé X ", Decimal("1.00"), Decimal("3.00")), (2, "tele x ", Decimal("1.00"), Decimal("2.00")),
+         (3, "Tele X", Decimal("1.00"), Decimal("2.00"))],
+        "product_key long, product_name string, unit_cost_usd decimal(12,2), unit_price_usd decimal(12,2)",
+    )
+    lines = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, None)], "product_key long, quantity int")
+    exact = {r.product_name: r.total_quantity_sold for r in reports.total_quantity_sold(lines, products).collect()}
+    assert exact == {"Télé X ": 2, "tele x ": 3, "Tele X": 1}
+    merged = reports.total_quantity_sold(lines, products, collation="UNICODE_CI_AI").collect()
+    assert sorted((r.product_name, r.total_quantity_sold) for r in merged) == [("Tele X", 1), ("Télé X ", 5)]
+    profit = {r.product_name: r.total_profit for r in reports.total_profit(lines, products, collation="UNICODE_CI_AI").collect()}
+    assert profit == {"Télé X ": Decimal("7.00"), "Tele X": Decimal("1.00")}
