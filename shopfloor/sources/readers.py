@@ -7,9 +7,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.functions.text import NULL_TOKENS, normalize_nulls
-from shopfloor.sources.schemas import RAW_PARQUET_DDL, TABLE_NAMES, text_schema
+from shopfloor.sources.schemas import EXPORT_HEADERS, RAW_PARQUET_DDL, TABLE_NAMES, text_schema
 
 # Customers are exported in Latin-1; every other extract is UTF-8.
 FILE_ENCODINGS: dict[str, str] = {"customers": "ISO-8859-1"}
@@ -69,11 +70,17 @@ def read_raw_tables(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema=None,
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
+    infer: bool = True,
 ) -> DataFrame:
     """A comma-separated file with a header row.
 
-    With a schema nothing is inferred (no extra scan). Quotes inside quoted fields are
+    With a schema, or with ``infer=False`` (every column text, named from the
+    header), no column type is inferred, which saves a scan of the data. Quotes inside quoted fields are
     doubled, so ``escape`` is the quote character. Empty fields read as null, as
     the null-token rule would make them anyway. ``multi_line`` is needed only when
     quoted fields hold line breaks, and it stops Spark from splitting a file.
@@ -89,10 +96,42 @@ def read_csv(
         .option("enforceSchema", False)
     )
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.option("inferSchema", infer).csv(path)
     return reader.schema(schema).csv(path)
 
 
+def read_raw_csv_table(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    tokens: Iterable[str] = NULL_TOKENS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """One raw CSV extract, every column as text, null tokens applied.
+
+    Columns are matched by header name, either the table's column names or the
+    headers of the retailer's own exports (``EXPORT_HEADERS``), so column order does
+    not matter. A column missing from the file fails, except the arrival time of
+    order lines, which the exports do not carry and which then stays null.
+    """
+    raw = read_csv(spark, path, schema=None, encoding=FILE_ENCODINGS.get(name, "UTF-8"),
+                   multi_line=multi_line, infer=False)
+    present = set(raw.columns)
+    wanted = [f.name for f in text_schema(name).fields]
+    export = dict(zip(wanted, EXPORT_HEADERS[name]))
+    cols = []
+    for col in wanted:
+        if col in present:
+            cols.append(F.col(f"`{col}`").alias(col))
+        elif export.get(col) in present:
+            cols.append(F.col(f"`{export[col]}`").alias(col))
+        elif name == "order_lines" and col == "received_at":
+            cols.append(F.lit(None).cast("string").alias(col))
+        else:
+            raise ValueError(f"{path}: no column {col!r} (or {export.get(col)!r}) in the header")
+    return normalize_nulls(raw.select(*cols), tokens=tokens)
+
+
 def read_raw_csv_tables(
     spark: SparkSession,
     paths: Mapping[str, str],
@@ -103,14 +142,6 @@ def read_raw_csv_tables(
 
     ``paths`` maps each table name to its file or folder.
     """
-    tables = {}
-    for name in TABLE_NAMES:
-        raw = read_csv(
-            spark,
-            paths[name],
-            schema=text_schema(name),
-            encoding=FILE_ENCODINGS.get(name, "UTF-8"),
-            multi_line=multi_line,
-        )
-        tables[name] = normalize_nulls(raw, tokens=tokens)
-    return RetailTables.from_mapping(tables)
+    return RetailTables.from_mapping(
+        {name: read_raw_csv_table(spark, paths[name], name, tokens, multi_line) for name in TABLE_NAMES}
+    )

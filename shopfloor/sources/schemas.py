@@ -82,6 +82,25 @@ RAW_PARQUET_DDL: dict[str, str] = {
     "exchange_rates": "rate_date string, currency string, exchange double",
 }
 
+# Column headers of the retailer's own CSV exports, per table, in file order. The
+# order-line export has no arrival time; read without one, it stays null.
+EXPORT_HEADERS: dict[str, tuple[str, ...]] = {
+    "products": (
+        "ProductKey", "Product Name", "Brand", "Color", "Unit Cost USD", "Unit Price USD",
+        "SubcategoryKey", "Subcategory", "CategoryKey", "Category",
+    ),
+    "order_lines": (
+        "Order Number", "Line Item", "Order Date", "Delivery Date", "CustomerKey", "StoreKey",
+        "ProductKey", "Quantity", "Currency Code",
+    ),
+    "stores": ("StoreKey", "Country", "State", "Square Meters", "Open Date"),
+    "customers": (
+        "CustomerKey", "Gender", "Name", "City", "State Code", "State", "Zip Code", "Country",
+        "Continent", "Birthday",
+    ),
+    "exchange_rates": ("Date", "Currency", "Exchange"),
+}
+
 # Integer columns that a stored table declares, per table (checked for nulls).
 INTEGER_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_lines": ("order_number", "line_item", "customer_key", "store_key", "product_key", "quantity"),

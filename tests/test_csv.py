@@ -21,3 +21,29 @@ def test_latin1_customers_file(spark, tmp_path):
         f.write(b"1,Male,M\xfcnchen Name,M\xfcnchen,BY,Bayern,80331,Germany,Europe,1/5/1990\n")
     row = read_csv(spark, path, schema=text_schema("customers"), encoding="ISO-8859-1").first()
     assert row.city == "München"
+
+
+def test_export_headers_map_to_columns(spark, tmp_path):
+    from shopfloor.sources.readers import read_raw_csv_table
+
+    path = os.path.join(tmp_path, "Sales.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # A made-up export with the retailer's own headers, no arrival time, a null token.
+        f.write("Order Number,Line Item,Order Date,Delivery Date,CustomerKey,StoreKey,ProductKey,Quantity,Currency Code\n")
+        f.write("366000,1,1/1/2016,,265598,10,1304,1,CAD\n")
+        f.write('366001,2,1/1/2016,1/13/2016,1269051,0,1048,2,"USD "\n')
+    rows = read_raw_csv_table(spark, path, "order_lines").collect()
+    assert rows[0].order_number == "366000" and rows[0].delivery_date is None and rows[0].received_at is None
+    assert rows[1].currency_code == "USD " and rows[1].delivery_date == "1/13/2016"
+
+
+def test_missing_column_is_an_error(spark, tmp_path):
+    import pytest
+
+    from shopfloor.sources.readers import read_raw_csv_table
+
+    path = os.path.join(tmp_path, "Stores.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("StoreKey,Country,State,Open Date\n1,US,NY,1/1/2010\n")
+    with pytest.raises(ValueError):
+        read_raw_csv_table(spark, path, "stores")
