@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.dates import age_band, age_years
 from shopfloor.functions.text import safe_ratio, zero_if_null
 from shopfloor.operators.joins import join_growing_side
+from shopfloor.session import materialize
 
 PROFIT_TYPE = "decimal(38,2)"
 
@@ -440,30 +441,39 @@ def orphan_order_lines(
 ) -> DataFrame:
     """Per dimension and key: order lines whose key matches no cleaned dimension row.
 
-    Lines are totalled per key before the anti-join, so the anti-join compares one row
-    per key with the dimension's distinct keys.
+    One scan of the lines totals them per product key, per store key and per
+    customer key at once (grouping sets, with partial sums before the shuffle). The
+    totals are written to the shared checkpoint folder first, so the anti-join that
+    removes the keys each dimension knows runs on one row per key, never on the
+    lines themselves. A null key matches nothing and is reported as an orphan.
     """
-    parts = []
-    for dimension, key, dim in (
-        ("product", "product_key", products),
-        ("store", "store_key", stores),
-        ("customer", "customer_key", customers),
-    ):
-        per_key = units_per_key(lines, key)
-        known = dim.select(key).distinct()
-        orphans = per_key.join(known, key, "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(dimension).alias("dimension"),
-                F.col(key).alias("key"),
-                F.col("lines").cast("long").alias("lines"),
-                F.col("units").cast("long").alias("units"),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.orderBy("dimension", "key")
+    keys = ("product_key", "store_key", "customer_key")
+    dims = (("product", products), ("store", stores), ("customer", customers))
+
+    def set_id(i: int) -> int:
+        # grouping_id sets a bit for every key aggregated away; the first key is the high bit.
+        return sum(1 << (len(keys) - 1 - j) for j in range(len(keys)) if j != i)
+
+    per_key = materialize(
+        lines.groupingSets([[k] for k in keys], *keys)
+        .agg(_units(), _lines(), F.grouping_id().alias("_set"))
+        .select("_set", F.coalesce(*keys).alias("key"), "units", "lines"),
+        "key-totals",
+    )
+    known = None
+    for i, (_, dim) in enumerate(dims):
+        part = dim.select(F.lit(set_id(i)).alias("_set"), F.col(keys[i]).alias("key")).distinct()
+        known = part if known is None else known.unionByName(part)
+    orphans = per_key.join(known, ["_set", "key"], "left_anti")
+    dimension = F.when(F.col("_set") == set_id(0), "product").when(F.col("_set") == set_id(1), "store").otherwise(
+        "customer"
+    )
+    return orphans.select(
+        dimension.alias("dimension"),
+        F.col("key").cast("long").alias("key"),
+        F.col("lines").cast("long").alias("lines"),
+        F.col("units").cast("long").alias("units"),
+    ).orderBy("dimension", "key")
 
 
 def report_reconciliation(
