@@ -51,7 +51,8 @@ def join_growing_side(
     if row_count_at_most(side, max_rows):
         return big.join(F.broadcast(side), key, how)
     per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = big.agg(F.count(F.lit(1))).scalar()
+    # Derived from the per-key counts, so the same shuffle serves both.
+    total = per_key.agg(F.sum("_rows")).scalar()
     # At most 1 / hot_share keys can pass this filter.
     hot = [r[0] for r in per_key.where(F.col("_rows") > total * F.lit(hot_share)).select(key).collect()]
     if not hot:
