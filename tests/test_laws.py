@@ -98,3 +98,31 @@ def test_names_merge_under_a_collation(spark):
     assert sorted((r.product_name, r.total_quantity_sold) for r in merged) == [("Tele X", 1), ("Télé X ", 5)]
     profit = {r.product_name: r.total_profit for r in reports.total_profit(lines, products, collation="UNICODE_CI_AI").collect()}
     assert profit == {"Télé X ": Decimal("7.00"), "Tele X": Decimal("1.00")}
+
+
+def test_approx_category_quartiles_within_rank(spark, odd):
+    import bisect
+    from collections import defaultdict
+
+    from shopfloor.operators.cleaning_sql import WIDE_SALES_BODY, with_cleaned
+    from tests.duckdb_check import duckdb_rows
+
+    _, rows = duckdb_rows(
+        odd,
+        with_cleaned(
+            f"SELECT category, unit_price_usd::DOUBLE FROM ({WIDE_SALES_BODY}) "
+            "WHERE category IS NOT NULL AND unit_price_usd IS NOT NULL"
+        ),
+    )
+    prices = defaultdict(list)
+    for category, price in rows:
+        prices[category].append(price)
+    got = jobs.approx_category_price_quartiles(spark, odd).collect()
+    assert {r.category for r in got} == set(prices)
+    for r in got:
+        values = sorted(prices[r.category])
+        n = len(values)
+        assert r.n == n and r.q1 <= r.median <= r.q3
+        for q, p in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            first, last = bisect.bisect_left(values, q) + 1, bisect.bisect_right(values, q)
+            assert first <= last and first - 0.01 * n <= p * n <= last + 0.01 * n
