@@ -35,62 +35,89 @@ class PieceCoder:
 
         vocabulary = SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
-        self.pieces = [vocabulary.id_to_piece(i) for i in range(size)]
-        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if vocabulary.is_byte(i)}
+        pieces = [vocabulary.id_to_piece(i) for i in range(size)]
+        packed = lambda i: i.to_bytes(4, "little")
+        raw = {int(p[3:5], 16): i for i, p in enumerate(pieces) if vocabulary.is_byte(i)}
+        self.bytes = {b: packed(i) for b, i in raw.items()}
         special = {i for i in range(size) if vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i)}
-        self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
-        self.rank = {p: -vocabulary.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
+        ids = {p: i for i, p in enumerate(pieces) if i not in special}
+        self.coded = {p: packed(i) for p, i in ids.items()}
+        self.rank = {p: -vocabulary.get_score(i) for p, i in ids.items()}
+        self.longest = max(map(len, ids), default=1)
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.plain = {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-
-    def stay_apart(self, left: str, right: str) -> bool:
-        """True if merging ``left + right`` from single characters ends with these pieces; ``left`` may be empty."""
-        found = self.apart.get((left, right))
-        if found is None:
-            if len(self.apart) > 4 * CACHED_WORDS:
-                self.apart.clear()
-            found = self.apart[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
-        return found
-
-    def _merged(self, text: str) -> list[str]:
-        parts, rank = list(text), self.rank
+        self.growth: dict[str, tuple | None] = {}
+        self.plain = {i: p.replace(SPACE, " ").encode() for p, i in ids.items()} | {i: bytes([b]) for b, i in raw.items()}
+
+    def _growth(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """How merging builds a piece: its successive first and last parts, each with the rank that ends it.
+
+        None if merging its characters ends with several pieces.
+        """
+        parts, rank, first, last = list(piece), self.rank, [], []
         while len(parts) > 1:
             best, at = min((rank.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if best == np.inf:
-                break
+                return None
+            if at == 0:
+                first.append((parts[0], best))
+            if at == len(parts) - 2:
+                last.append((parts[-1], best))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return [*first, (piece, np.inf)], [*last, (piece, np.inf)]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """True if merging ``left + right`` from single characters ends with these two pieces.
+
+        They stay apart unless a last part of the left and a first part of the right would
+        merge before either grows. Of equal merges the leftmost is first.
+        """
+        for piece in (left, right):
+            if piece not in self.growth:
+                self.growth[piece] = self._growth(piece)
+        if not self.growth[left] or not self.growth[right]:
+            return False
+        rank = self.rank
+        for a, a_ends in self.growth[left][1]:
+            for b, b_ends in self.growth[right][0]:
+                merge = rank.get(a + b)
+                if merge is not None and merge < a_ends and merge <= b_ends:
+                    return False
+        return True
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        """Add the ids of ``words``, each once, to those known."""
         before, last = "", [""]  # last[i]: the piece that ends the first i characters
+        coded, apart, longest = self.coded, self.apart, self.longest
         for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
+            shared, both = 0, min(len(before), len(word))
+            while shared < both and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
-            before, at, ids = word, len(word), []
+                for start in range(max(0, end - longest), end):
+                    piece = word[start:end]
+                    if piece in coded:
+                        pair = last[start], piece
+                        if pair not in apart:
+                            apart[pair] = self._stay_apart(*pair) if start else self._growth(piece) is not None
+                        if apart[pair]:
+                            break
+                else:  # a character outside the vocabulary is written as bytes
+                    piece = word[end - 1]
+                last.append(piece)
+            before, at, found = word, len(word), []
             while at:
                 piece = last[at]
                 at -= len(piece)
-                ids.append(self.ids[piece] if piece in self.ids else piece)
-            coded = [i for x in reversed(ids) for i in ([x] if isinstance(x, int) else [self.bytes[b] for b in x.encode("utf-8", "replace")])]
-            self.known[word] = np.array(coded, dtype="<u4").tobytes()
-
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in self.ids and self.stay_apart(last[start], piece):
-                return piece
-        return word[end - 1]  # not in the vocabulary: written as bytes
+                found.append(coded[piece] if piece in coded else b"".join(self.bytes[b] for b in piece.encode("utf-8", "replace")))
+            self.known[word] = b"".join(reversed(found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         marked = [MARKED.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.apart.clear()
         self.learn({w for words in marked for w in words}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in marked]
 
