@@ -133,11 +133,11 @@ def near_duplicates(
     )
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     linked = connected_components(close_fingerprints(firsts.select("fingerprint"), max_bits, dense_rows))
-    members = materialize(firsts.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"), "fingerprints")
-    smallest = members.where("component is not null").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(smallest, "component", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    linked = materialize(linked.withColumnRenamed("node", "fingerprint").join(firsts, "fingerprint"), "fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Most fingerprints have no link; they stay out of the join by component.
+    alone = firsts.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("first_id").alias("component_id"))
+    groups = alone.unionByName(linked.join(smallest, "component").select("fingerprint", "component_id"))
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
