@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ from shopfloor.session import materialize
 MAX_TOKENS = 4096
 END_ID = 1
 CACHED_WORDS = 400_000
+MARKS = string.punctuation.encode()
 # Pieces packed together. A block fills its sequences by itself, so memory is bounded.
 BLOCK_PIECES = 30_000
 
@@ -28,8 +30,8 @@ def default_tokenizer() -> str:
 class WordIds:
     """Token ids of whole texts, remembering the ids of words seen before.
 
-    Fits tokenizers that never join characters across ASCII white space and ignore case
-    and the white space itself, so a text's ids are those of its words in a row. Ids are
+    Fits tokenizers that never join characters across ASCII white space, ignore case and
+    the white space itself and mark the last token of a word with ``</w>``, so a text's ids are those of its words in a row. Ids are
     held as little-endian unsigned 32-bit bytes.
     """
 
@@ -39,28 +41,39 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: set[bytes]) -> None:
+        known = self.known
+        # A word of letters and the marks behind it are separate tokens, so each is encoded once.
+        parts = {w: ((core := w.rstrip(MARKS)).lower(), w[len(core) :]) for w in words}
+        plain = {core: text for core, _ in parts.values() if core not in known and (text := core.decode("utf-8", "replace")).isalpha()}
+        self._learn_letters(list(plain), list(plain.values()))
+        split = {w: pair for w, pair in parts.items() if pair[0] in known}
+        rest = [w for w in {marks for _, marks in split.values()} | (words - split.keys()) if w not in known]
+        for w, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False), strict=True):
+            known[w] = np.array(found.ids, dtype="<u4").tobytes()
+        for w, (core, marks) in split.items():
+            known[w] = known[core] + known[marks]
+
+    def _learn_letters(self, words: list[bytes], texts: list[str]) -> None:
+        """Encode words of letters alone together; each ends at the next token that ends a word."""
+        for at in range(0, len(words), 20_000):
+            own = words[at : at + 20_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts[at : at + 20_000])], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(own):  # else some letter changed into several characters
+                packed = ids.tobytes()
+                self.known.update((w, packed[a:b]) for w, a, b in zip(own, [0, *ends], ends, strict=False))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        # A plain word and the stops behind it are separate tokens, so each is encoded once.
-        parts = {w: (core, w[len(core) :]) for w in words if (core := w.rstrip(b".,")).isalpha()}
-        wanted = {p.lower() for pair in parts.values() for p in pair} | (words - parts.keys())
-        wanted = [w for w in wanted if w and w not in self.known]
-        for w, found in zip(wanted, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in wanted], add_special_tokens=False), strict=True):
-            self.known[w] = np.array(found.ids, dtype="<u4").tobytes()
-        self.known[b""] = b""
-        for w, (core, stops) in parts.items():
-            self.known[w] = self.known[core.lower()] + self.known[stops]
-
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode("utf-8", "replace").split()
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words).difference(known) if len(known) <= CACHED_WORDS else set(words))
-            return b"".join(map(known.__getitem__, words))
+        self._learn({w for own in words for w in own}.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)
@@ -81,8 +94,10 @@ def token_ids(text: Column, tokenizer_file: str | None = None, end_id: int | Non
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        ids = word_ids(tokenizer_json)
-        return pd.Series([ids.encode(t) + end for t in texts], dtype=object)
+        coded, all_texts = [], texts.tolist()
+        for at in range(0, len(all_texts), 1000):
+            coded += word_ids(tokenizer_json).encode(all_texts[at : at + 1000])
+        return pd.Series([ids + end for ids in coded], dtype=object)
 
     return encode(text)
 
