@@ -127,7 +127,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, text_col: str =
             yield pd.DataFrame({"id": np.repeat(batch["id"], sizes), "mark": np.repeat(batch["mark"], sizes), "minimiser": low, "first": first, "windows": count})
 
     runs = materialize(rows.select("id", "mark", "text").mapInPandas(list_runs, "id long, mark int, minimiser long, first int, windows int"), "runs")
-    common = runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("minimiser")
+    # Written first, so that the join below can split a minimiser with very many runs.
+    common = materialize(runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("minimiser"), "common-minimisers")
     wanted = runs.join(common, "minimiser").groupBy("id", "mark").agg(
         F.collect_set(F.struct("first", "windows", "minimiser")).alias("runs")
     )
