@@ -17,10 +17,10 @@ from shopfloor.session import materialize
 
 MAX_TOKENS = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 MARKS = string.punctuation.encode()
 # Pieces packed together. A block fills its sequences by itself, so memory is bounded.
-BLOCK_PIECES = 30_000
+BLOCK_PIECES = 8_000
 
 
 def default_tokenizer() -> str:
@@ -180,14 +180,15 @@ def pack(
     capacity = np.array([max_tokens, max_documents or max_tokens, max_attention or max_tokens**2], dtype=float)
     share = np.array(weights, dtype=float)
 
-    def place(held: list[pd.DataFrame], first: int) -> pd.DataFrame:
-        block = pd.concat(held, ignore_index=True)
-        length = block["length"].to_numpy(dtype=float)
+    def place(held: list[pd.DataFrame], first: int) -> tuple[Iterator[pd.DataFrame], int]:
+        length = np.concatenate([b["length"].to_numpy(dtype=float) for b in held])
         sizes = np.stack([length, np.ones_like(length), length**2], axis=1)
         if (sizes > capacity).any():
             raise ValueError("a piece exceeds the capacity of an empty sequence")
         bins, offsets = best_fit(sizes, capacity, share, rule)
-        return block.assign(sequence_id=first + bins, offset=offsets)
+        ends = np.cumsum([len(b) for b in held]).tolist()
+        placed = (b.assign(sequence_id=first + bins[e - len(b) : e], offset=offsets[e - len(b) : e]) for b, e in zip(held, ends, strict=True))
+        return placed, first + int(bins.max()) + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -196,10 +197,11 @@ def pack(
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= block_pieces:
-                yield (done := place(held, first))
-                first, held = int(done["sequence_id"].max()) + 1, []
-        if held:
-            yield place(held, first)
+                placed, first = place(held, first)
+                yield from placed
+                held = []
+        if sum(map(len, held)):
+            yield from place(held, first)[0]
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     spread = pieces.repartition(F.xxhash64(*(c for c, kind in pieces.dtypes if kind in ("bigint", "int"))))

@@ -22,7 +22,7 @@ PRIOR = 10.0
 # long runs of neutral words from adding up.
 MARGIN = 1.0
 MAX_TERMS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
