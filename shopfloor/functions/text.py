@@ -19,9 +19,6 @@ NULL_TOKENS: tuple[str, ...] = (
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Trimmed text of a zip code may not exceed what a signed 64-bit integer holds.
-_LONG_LIMIT = 9.2e18
-
 
 def null_if_token(col: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Null when the text equals one of ``tokens``; the text itself otherwise."""
@@ -75,14 +72,14 @@ def coerce_numeric(col: Column) -> Column:
     """A decimal number written as text, truncated toward zero; null otherwise.
 
     `02134` gives 2134, `12.7` gives 12, `1e3` gives 1000, while `12D`, `7F`
-    (which a bare double cast would accept) and `K1A 0B1` give null.
+    (which a bare double cast would accept), `K1A 0B1` and numbers beyond 64 bits give null.
     """
     text = strip_space(col)
-    number = text.try_cast("double")
-    return F.when(
-        text.rlike(DECIMAL_NUMBER_PATTERN) & (F.abs(number) < F.lit(_LONG_LIMIT)),
-        number.cast("long"),
-    )
+    digits = F.regexp_extract(text, r"^[+-]?[0-9]*", 0)
+    # Decimals keep every digit of a long number; only an exponent needs the full text.
+    plain = F.when(digits.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(digits.try_cast("long"))
+    scaled = text.try_cast("decimal(38,10)").try_cast("long")
+    return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), F.when(text.rlike("[eE]"), scaled).otherwise(plain))
 
 
 def zero_if_null(col: Column) -> Column:

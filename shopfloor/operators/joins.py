@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.sources.readers import RetailTables
 
-# Broadcast policy. Products, stores and exchange rates are small files of fixed size:
-# their joins carry no hint, and the planner broadcasts them when its size estimate
-# (from the file sizes) is under spark.sql.autoBroadcastJoinThreshold, or sort-merges
-# otherwise. Sides that grow with the data (customers and lookups built from them)
-# are counted first: broadcast at up to this many rows, else joined by a shuffle in
-# which adaptive execution splits skewed keys. Counting first matters there because a
-# misjudged side would make the planner shuffle the whole order-line table.
-BROADCAST_MAX_ROWS = 500_000
+# No join carries a hint: the planner broadcasts a side whose size estimate is under
+# spark.sql.autoBroadcastJoinThreshold, and sort-merges otherwise, where adaptive
+# execution splits skewed keys such as very frequent buyers.
 
 # Column names of the wide table that would otherwise clash.
 STORE_RENAMES = {"country": "store_country", "state": "store_state"}
@@ -22,63 +17,6 @@ CUSTOMER_RENAMES = {"country": "customer_country", "state": "customer_state"}
 RATE_RENAMES = {"currency": "rate_currency"}
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that plus one."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-# A join key is hot when it holds more than this share of the rows on the large side.
-# There can be at most 1 / HOT_KEY_SHARE hot keys, so their list is small.
-HOT_KEY_SHARE = 0.001
-
-
-def join_growing_side(
-    big: DataFrame,
-    side: DataFrame,
-    key: str,
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-) -> DataFrame:
-    """Join a large table to a side that grows with the data, robust to hot keys.
-
-    A side of at most ``max_rows`` rows is broadcast. Otherwise the rows of ``big``
-    are counted per key (a partial aggregation), and keys holding more than
-    ``hot_share`` of them are split off: their rows join a broadcast of the side's
-    rows for those keys, while all other keys shuffle-join as usual. So a key with a
-    third of all rows never lands in a single task. ``how`` is inner or left.
-    """
-    if row_count_at_most(side, max_rows):
-        return big.join(F.broadcast(side), key, how)
-    per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    # Derived from the per-key counts, so the same shuffle serves both.
-    total = per_key.agg(F.sum("_rows")).scalar()
-    # At most 1 / hot_share keys can pass this filter.
-    hot = [r[0] for r in per_key.where(F.col("_rows") > total * F.lit(hot_share)).select(key).collect()]
-    if not hot:
-        return big.join(side, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_side = side.where(is_hot)
-    hot_part = big.where(is_hot).join(
-        F.broadcast(hot_side) if row_count_at_most(hot_side, max_rows) else hot_side, key, how
-    )
-    cold_part = big.where(~is_hot).join(side.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
-
-
-def spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``partitions`` tasks (default: the cluster's cores).
-
-    Only when the input has fewer splits than that, as a few large files do: before a
-    join that multiplies rows it is cheaper to move the narrow input than to build all
-    output rows in a handful of tasks. Rows are hashed on ``key``, which must have no
-    hot value (an order number: an order has a few lines). Inputs with enough splits
-    are left as they are.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df
-
-
 def renamed(df: DataFrame, renames: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
 
@@ -96,11 +34,9 @@ def with_stores(lines: DataFrame, stores: DataFrame, how: str = "left") -> DataF
 def with_customers(lines: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
     """Order lines joined to customers on customer_key.
 
-    Customer keys are not unique, so a repeated customer row repeats the line. The
-    customer table grows with the data: it is broadcast only below the row bound,
-    otherwise the join splits off hot buyers (see ``join_growing_side``).
+    Customer keys are not unique, so a repeated customer row repeats the line.
     """
-    return join_growing_side(lines, renamed(customers, CUSTOMER_RENAMES), "customer_key", how)
+    return lines.join(renamed(customers, CUSTOMER_RENAMES), "customer_key", how)
 
 
 def with_rates(lines: DataFrame, rates: DataFrame, match_currency: bool = False) -> DataFrame:
@@ -122,7 +58,7 @@ def wide_sales(tables: RetailTables, match_currency: bool = False) -> DataFrame:
 
     Every line survives; a line yields one row per combination of its matches.
     """
-    wide = with_products(spread(tables.order_lines, "order_number"), tables.products)
+    wide = with_products(tables.order_lines, tables.products)
     wide = with_stores(wide, tables.stores)
     wide = with_customers(wide, tables.customers)
     wide = with_rates(wide, tables.exchange_rates, match_currency=match_currency)

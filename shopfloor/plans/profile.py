@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators import profiling, scaling
-from shopfloor.operators.joins import join_growing_side, wide_sales
+from shopfloor.operators.joins import wide_sales
 from shopfloor.session import materialize
 from shopfloor.sources.readers import RetailTables
 
@@ -43,7 +43,7 @@ def line_weights(tables: RetailTables) -> DataFrame:
     weight = max(1, customer rows of its key) x max(1, rate rows of its order day).
     Only keys with two or more customer rows need a lookup, which keeps that side
     small; it grows with the customers, so it is counted before being broadcast, and
-    past the bound hot buyers are split off (``join_growing_side``).
+    past the bound adaptive execution splits hot buyers.
     Days are few and come from the fixed-size rate table.
     """
     repeated_customers = (
@@ -53,7 +53,7 @@ def line_weights(tables: RetailTables) -> DataFrame:
     )
     rates_per_day = tables.exchange_rates.groupBy("rate_date").agg(F.count(F.lit(1)).alias("rate_rows"))
     lines = tables.order_lines.select("customer_key", "order_date", "product_key", "store_key", "quantity")
-    with_customers = join_growing_side(lines, repeated_customers, "customer_key", "left")
+    with_customers = lines.join(repeated_customers, "customer_key", "left")
     day_side = rates_per_day
     with_days = with_customers.join(
         day_side, with_customers["order_date"].eqNullSafe(day_side["rate_date"]), "left"

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import age_band, age_years
 from shopfloor.functions.text import safe_ratio, zero_if_null
-from shopfloor.operators.joins import join_growing_side
 from shopfloor.session import materialize
 
 PROFIT_TYPE = "decimal(38,2)"
@@ -338,7 +337,7 @@ def top_stores_per_country(lines: DataFrame, stores: DataFrame, k: int = 3) -> D
 def _customer_units(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer row: its key's units and lines (a repeated customer row repeats them)."""
     per_key = units_per_key(lines, "customer_key")
-    return join_growing_side(per_key, customers, "customer_key", "inner")
+    return per_key.join(customers, "customer_key", "inner")
 
 
 def units_by_customer_country(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -531,7 +530,8 @@ def late_arrivals(parsed_lines: DataFrame) -> DataFrame:
     Sizes the lateness a stream must allow before closing a day. ``parsed_lines`` are
     order lines with parsed dates.
     """
-    arrival_day = F.to_date(F.col("received_at"))
+    # From the instant itself, so the session time zone has no say.
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
     return (
         parsed_lines.groupBy(F.datediff(arrival_day, F.col("order_date")).cast("int").alias("days_late"))
         .agg(_lines(), F.sum("quantity").cast("long").alias("units"))

@@ -2,7 +2,7 @@
 
 Every job reads new files of a folder as they land, keeps its progress in a
 checkpoint folder, and stores its results through a ``TableCatalog`` keyed by the
-micro-batch id. A micro-batch that is replayed after a stop (its output written but
+stream and its micro-batch id. A micro-batch that is replayed after a stop (its output written but
 its progress not yet saved) finds its key already committed and writes nothing, so
 each row lands exactly once. Running aggregates keep their state in Spark's state
 store; their keys (currencies, stores, categories) are few.
@@ -10,6 +10,7 @@ store; their keys (currencies, stores, categories) are few.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +79,19 @@ CLEAN_LINE_COLUMNS = (
 def _run(
     stream: DataFrame,
     checkpoint_dir: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, str], None],
     output_mode: str = "append",
     name: str | None = None,
 ) -> StreamingQuery:
+    def keyed(batch: DataFrame, batch_id: int) -> None:
+        # Batch ids restart with each checkpoint folder; the id kept in it tells streams apart.
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        on_batch(batch, f"{stream}:batch:{batch_id}")
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(on_batch)
+        .foreachBatch(keyed)
         .trigger(availableNow=True)
     )
     if name:
@@ -103,8 +109,7 @@ def ingest_order_lines(
     """
     parsed = parse_order_lines(raw_stream)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch:{batch_id}"
+    def on_batch(batch: DataFrame, key: str) -> None:
         batch = batch.persist()
         try:
             good = batch.where(~F.col("_bad_dates")).select(*CLEAN_LINE_COLUMNS)
@@ -112,7 +117,8 @@ def ingest_order_lines(
                 F.lit(table).alias("table_name"), F.lit("unparseable_date").alias("rule"), F.col("_raw").alias("row")
             )
             catalog.write(good, table, mode="append", write_key=key)
-            catalog.write(bad, QUARANTINE, mode="append", write_key=key)
+            if not bad.isEmpty():
+                catalog.write(bad, QUARANTINE, mode="append", write_key=key)
         finally:
             batch.unpersist()
 
@@ -120,9 +126,9 @@ def ingest_order_lines(
 
 
 def _snapshot_sink(catalog: TableCatalog, table: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, key: str) -> None:
         result = finish(batch) if finish else batch
-        catalog.write(result, table, mode="overwrite", write_key=f"batch:{batch_id}")
+        catalog.write(result, table, mode="overwrite", write_key=key)
 
     return on_batch
 
@@ -192,7 +198,7 @@ def stream_daily_store_units(raw_stream: DataFrame, stores: DataFrame, catalog:
         "store_key", "country", "state", "lines", "total_sales"
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        catalog.write(batch, table, mode="append", write_key=f"batch:{batch_id}")
+    def on_batch(batch: DataFrame, key: str) -> None:
+        catalog.write(batch, table, mode="append", write_key=key)
 
     return _run(out, checkpoint_dir, on_batch, "append")

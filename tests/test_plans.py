@@ -37,18 +37,3 @@ def test_order_line_scan_reads_only_needed_columns(spark, small):
 
 def test_report_joins_dimension_by_broadcast(spark, small):
     assert "BroadcastHashJoin" in plan_text(jobs.total_quantity_sold(spark, small))
-
-
-def test_hot_key_split_equals_plain_join(spark):
-    from shopfloor.operators.joins import join_growing_side
-
-    # Made-up lines: key 1 holds a third of all rows, key 3 has two side rows, key 9 none.
-    lines = spark.createDataFrame(
-        [(1, i) for i in range(300)] + [(i % 7 + 2, i) for i in range(600)] + [(None, 0)], "k long, i long"
-    )
-    side = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (4, "d")], "k long, v string")
-    for how in ("left", "inner"):
-        split = join_growing_side(lines, side, "k", how, max_rows=0, hot_share=0.1)
-        plain = lines.join(side, "k", how)
-        assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
-        assert "Union" in plan_text(split)
