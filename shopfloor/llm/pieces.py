@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,12 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A marked word: the spaces before it and its characters. No piece reaches into the next one.
 MARKED = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# The same, cut further between letters and other characters. Most vocabularies allow it.
+NUMBERS = r"\d_²³¹¼-¾"
+LETTERS_APART = re.compile(rf"{SPACE}*(?:[^\W{NUMBERS}]+|(?:[{NUMBERS}]|[^\w{SPACE}])+)|{SPACE}+")
 CACHED_WORDS = 400_000
+CACHED_PAIRS = 500_000
+TAIL = 3
 
 
 def default_model() -> str:
@@ -43,7 +49,12 @@ class PieceCoder:
         ids = {p: i for i, p in enumerate(pieces) if i not in special}
         self.coded = {p: packed(i) for p, i in ids.items()}
         self.rank = {p: -vocabulary.get_score(i) for p, i in ids.items()}
-        self.longest = max(map(len, ids), default=1)
+        self.marked = LETTERS_APART if all(map(LETTERS_APART.fullmatch, ids)) else MARKED
+        self.longer: dict[str, set[int]] = defaultdict(set)  # lengths of pieces by their last characters
+        for piece in ids:
+            if len(piece) > TAIL:
+                self.longer[piece[-TAIL:]].add(len(piece))
+        self.lengths: dict[str, list[int]] = {}
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.growth: dict[str, tuple | None] = {}
@@ -85,39 +96,55 @@ class PieceCoder:
                     return False
         return True
 
+    def _lengths(self, tail: str) -> list[int]:
+        """Lengths of the pieces that can end where ``tail`` does, the longest first."""
+        within = {n for n in range(1, len(tail) + 1) if tail[-n:] in self.coded}
+        return sorted(within | self.longer.get(tail, set()), reverse=True)
+
     def learn(self, words: set[str]) -> None:
         """Add the ids of ``words``, each once, to those known."""
-        before, last = "", [""]  # last[i]: the piece that ends the first i characters
-        coded, apart, longest = self.coded, self.apart, self.longest
+        # last[i]: the piece that ends the first i characters; ids[i]: its id or ids
+        before, last, ids = "", [""], [b""]
+        coded, apart, lengths = self.coded, self.apart, self.lengths
         for word in sorted(words):
             shared, both = 0, min(len(before), len(word))
             while shared < both and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1 :]
+            del last[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                tail = word[end - TAIL : end] if end > TAIL else word[:end]
+                if (possible := lengths.get(tail)) is None:
+                    possible = lengths[tail] = self._lengths(tail)
+                for length in possible:
+                    start = end - length
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if piece in coded:
-                        pair = last[start], piece
-                        if pair not in apart:
-                            apart[pair] = self._stay_apart(*pair) if start else self._growth(piece) is not None
-                        if apart[pair]:
-                            break
+                    if length > TAIL and piece not in coded:
+                        continue
+                    pair = last[start], piece
+                    if (fits := apart.get(pair)) is None:
+                        fits = apart[pair] = self._stay_apart(*pair) if start else self._growth(piece) is not None
+                    if fits:
+                        last.append(piece)
+                        ids.append(coded[piece])
+                        break
                 else:  # a character outside the vocabulary is written as bytes
-                    piece = word[end - 1]
-                last.append(piece)
+                    last.append(word[end - 1])
+                    ids.append(b"".join(self.bytes[b] for b in word[end - 1].encode("utf-8", "replace")))
             before, at, found = word, len(word), []
             while at:
-                piece = last[at]
-                at -= len(piece)
-                found.append(coded[piece] if piece in coded else b"".join(self.bytes[b] for b in piece.encode("utf-8", "replace")))
+                found.append(ids[at])
+                at -= len(last[at])
             self.known[word] = b"".join(reversed(found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        marked = [MARKED.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        marked = [self.marked.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+        if len(self.apart) + len(self.lengths) > CACHED_PAIRS:
             self.apart.clear()
+            self.lengths.clear()
         self.learn({w for words in marked for w in words}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in marked]
 

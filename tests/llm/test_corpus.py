@@ -112,7 +112,9 @@ def test_piece_ids_equal_the_models_own(spark):
     from sentencepiece import SentencePieceProcessor
 
     own = SentencePieceProcessor(model_file=pieces.default_model())
-    rows = docs(spark).select("doc_id", "text", pieces.piece_ids(F.col("text")).alias("ids")).withColumn("back", pieces.piece_text(F.col("ids"))).collect()
+    # Marks beside letters, raised digits and characters outside the vocabulary.
+    texts = [*TEXTS, "one,two.Three!", "x²., a².b", "  a  b ", "日本語。abc", "🙂a🙂", "a1b22c", "x" * 5000]
+    rows = docs(spark, texts).select("doc_id", "text", pieces.piece_ids(F.col("text")).alias("ids")).withColumn("back", pieces.piece_text(F.col("ids"))).collect()
     for r in rows:
         assert bytes(r.ids or b"") == np.array(own.encode(r.text or ""), dtype="<u4").tobytes()
         assert r.back == (r.text or "")
