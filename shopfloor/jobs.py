@@ -339,3 +339,20 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.resent_lines(read_raw_table(spark, data_dir, "order_lines"))
+
+
+def rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rate_coverage(_lines(spark, data_dir), _products(spark, data_dir), _rates(spark, data_dir))
+
+
+def delivery_lead_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_table(spark, data_dir, "order_lines")
+    return reports.delivery_lead_by_country(cleaning.clean_order_lines(raw, fill_delivery=False), _customers(spark, data_dir))
+
+
+def store_opening_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.store_opening_cohorts(_lines(spark, data_dir), _products(spark, data_dir), _stores(spark, data_dir))
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeat_customers(_lines(spark, data_dir), _customers(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.cleaning import clean_order_lines, clean_tables
+from shopfloor.operators.joins import wide_sales
 from shopfloor.plans.catalog import TableCatalog
 from shopfloor.plans.profile import WideProfile
 from shopfloor.plans.publish import publish_reports, publish_tables
@@ -63,7 +64,7 @@ def run_retail_batch(
     """Load, clean, join, profile, trim, then store tables and reports.
 
     Steps run in order and each one's rows are recorded as ``(result_name, rows)``.
-    Profile results are stored in the catalog under their own names. The cleaned
+    Profile results and the trimmed wide table are stored in the catalog under their own names. The cleaned
     tables are written to the checkpoint folder once, so each later step reads them
     instead of re-parsing the files. A failing step raises its own error and no later
     step runs.
@@ -79,8 +80,8 @@ def run_retail_batch(
         results.append((f"clean_{name}", _count(kept[name])))
     tables = RetailTables.from_mapping(kept)
 
+    results.append(("wide_sales", _count(wide_sales(tables))))
     profile = WideProfile(tables)
-    results.append(("wide_sales", int(profile.cube.agg(F.sum("weight")).first()[0] or 0)))
 
     def keep(name: str, df: DataFrame) -> None:
         written = catalog.write(df, name, mode="overwrite")
@@ -89,6 +90,7 @@ def run_retail_batch(
     keep("box_summary", profile.box_summary())
     keep("trim_outliers", profile.trim_outliers())
     keep("trimmed_box_summary", profile.trimmed_box_summary())
+    catalog.write(profile.trimmed_wide_sales(), "trimmed_wide_sales", mode="overwrite")
     keep("price_profile", profile.price_profile())
     keep("log_price_histogram", profile.log_price_histogram())
     keep("cost_profile", profile.cost_profile())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.text import text_longer_than
 from shopfloor.plans import reports
-from shopfloor.plans.catalog import TableCatalog
+from shopfloor.plans.catalog import TableCatalog, TableExistsError
 from shopfloor.session import materialize
 from shopfloor.sources.readers import RetailTables
 from shopfloor.sources.schemas import (
@@ -146,10 +146,15 @@ def publish_tables(
 
     With ``on_violation='fail'`` nothing is written when any rule is broken. With
     ``'hold'`` rows that break a rule are written to the quarantine table with their
-    table name and rule, and everything else is stored. ``mode`` applies to each table.
+    table name and rule, and everything else is stored. ``mode`` applies to each table;
+    with ``error`` nothing is written if any of them exists. Both counts are those of this
+    call, except that a table left as it is (``ignore``) is counted as stored.
     """
     if on_violation not in ("fail", "hold"):
         raise ValueError("on_violation must be 'fail' or 'hold'")
+    existing = [n for n in (*TABLE_NAMES, QUARANTINE) if catalog.exists(n)]
+    if mode == "error" and existing:
+        raise TableExistsError(f"nothing written, as these tables exist in {catalog.root}: {', '.join(existing)}")
     if on_violation == "fail":
         found = constraint_violations(tables).collect()
         if found:
@@ -168,17 +173,16 @@ def publish_tables(
                 F.to_json(F.struct(*cols)).alias("row"),
             )
         )
-    catalog.commits()
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         written = dict(zip(goods, pool.map(lambda n: catalog.write(goods[n], n, mode=mode), goods)))
     results = [(n, w.rows_written if w.stored else catalog.rows(n)) for n, w in written.items()]
     held = held_parts[0]
     for part in held_parts[1:]:
         held = held.unionByName(part)
-    catalog.write(held, QUARANTINE, mode=mode)
+    held_now = catalog.write(held, QUARANTINE, mode=mode).write_id
     held_counts = {
         r["table_name"]: r["n"]
-        for r in catalog.read(QUARANTINE).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in catalog.read(QUARANTINE, held_now).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     spark = catalog.spark
     return spark.createDataFrame(

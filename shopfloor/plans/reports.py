@@ -3,9 +3,7 @@
 "Sales" means units sold (sum of quantity), never money. Every report that joins a
 dimension first totals the order lines per join key, so the shuffle carries one row
 per key and partition instead of every line, and the join then touches one row per
-key. Joins follow the broadcast policy of ``shopfloor.operators.joins``: the fixed-size
-product and store tables are left to the planner's size estimate, customers are
-counted before any broadcast.
+key. Which side of a join is broadcast is left to the planner's size estimates.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.dates import age_band, age_years
-from shopfloor.functions.text import safe_ratio, zero_if_null
+from shopfloor.functions.text import line_profit, safe_ratio, zero_if_null
 from shopfloor.session import materialize
 
 PROFIT_TYPE = "decimal(38,2)"
@@ -43,8 +41,7 @@ def product_totals(lines: DataFrame, products: DataFrame, *keys: str) -> DataFra
     """
     per_product = units_per_key(lines, "product_key", *keys)
     joined = per_product.join(products, "product_key", "inner")
-    margin = F.col("unit_price_usd") - F.col("unit_cost_usd")
-    return joined.withColumn("profit", F.col("units").cast("decimal(20,0)") * margin)
+    return joined.withColumn("profit", line_profit(F.col("units"), F.col("unit_price_usd"), F.col("unit_cost_usd")))
 
 
 def add_share(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -291,7 +288,7 @@ def customer_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     priced = lines.select("customer_key", "product_key", "quantity").join(
         products.select("product_key", "unit_price_usd", "unit_cost_usd"), "product_key", "inner"
     )
-    profit = F.col("quantity").cast("decimal(20,0)") * (F.col("unit_price_usd") - F.col("unit_cost_usd"))
+    profit = line_profit(F.col("quantity"), F.col("unit_price_usd"), F.col("unit_cost_usd"))
     return priced.groupBy("customer_key").agg(
         _lines(),
         F.sum("quantity").cast("long").alias("total_units"),
@@ -555,3 +552,96 @@ def resent_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def rate_coverage(lines: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Order days without an exchange rate, per currency and year, and what they leave unconverted.
+
+    Lines are totalled per currency and day first; only those totals meet the rates. A line
+    of an unknown product counts but adds no revenue. A null currency never has a rate.
+    """
+    revenue = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price_usd")
+    days = (
+        lines.select("product_key", "order_date", "currency_code", "quantity")
+        .join(products.select("product_key", "unit_price_usd"), "product_key", "left")
+        .groupBy("currency_code", "order_date").agg(_lines(), F.sum(revenue).alias("revenue"))
+    )
+    rated = rates.where(F.col("exchange").isNotNull()).select("rate_date", "currency", F.lit(True).alias("rated")).distinct()
+    covered = days.join(rated, (days["order_date"] == rated["rate_date"]) & (days["currency_code"] == rated["currency"]), "left")
+    missing = F.col("rated").isNull()
+    return (
+        covered.groupBy("currency_code", F.year("order_date").alias("order_year"))
+        .agg(
+            F.count("order_date").alias("order_days"),
+            F.count_if(missing).alias("days_without_rate"),
+            zero_if_null(F.sum(F.when(missing, F.col("lines")))).cast("long").alias("lines_without_rate"),
+            F.coalesce(F.sum(F.when(missing, F.col("revenue"))), F.lit(0)).cast(PROFIT_TYPE).alias("revenue_usd_without_rate"),
+        )
+        .orderBy("currency_code", "order_year")
+    )
+
+
+def _customer_countries(customers: DataFrame) -> DataFrame:
+    """Each customer key once per country its rows name."""
+    return customers.select("customer_key", F.col("country").alias("customer_country")).distinct()
+
+
+def delivery_lead_by_country(parsed_lines: DataFrame, customers: DataFrame, online_store: int = 0) -> DataFrame:
+    """Quartiles of the days from order to delivery of online orders, per customer country.
+
+    ``parsed_lines`` are order lines with parsed dates and no delivery-date fill. Lines are
+    counted per country and number of days, so each country's quartiles see few rows.
+    """
+    online = parsed_lines.where((F.col("store_key") == online_store) & F.col("delivery_date").isNotNull())
+    lead = online.select("customer_key", F.datediff("delivery_date", "order_date").alias("lead_days"))
+    per_day = lead.join(_customer_countries(customers), "customer_key").groupBy("customer_country", "lead_days").agg(_lines())
+    quartiles = F.percentile("lead_days", [0.25, 0.5, 0.75], F.col("lines"))
+    return (
+        per_day.groupBy("customer_country").agg(F.sum("lines").alias("lines"), quartiles.alias("q"))
+        .select("customer_country", "lines", *(F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
+        .orderBy("customer_country")
+    )
+
+
+def store_opening_cohorts(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Stores, units and gross profit per country and opening year, stores without sales included."""
+    sold = product_totals(lines, products, "store_key").groupBy("store_key").agg(
+        F.sum("units").alias("units"), F.sum("profit").alias("profit")
+    )
+    return (
+        stores.join(sold, "store_key", "left")
+        .groupBy("country", F.year("open_date").alias("open_year"))
+        .agg(
+            F.count(F.lit(1)).alias("stores"),
+            F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_units"),
+            F.coalesce(F.sum("profit"), F.lit(0)).cast(PROFIT_TYPE).alias("total_profit"),
+        )
+        .orderBy("country", "open_year")
+    )
+
+
+def repeat_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers who ordered on two or more days, with their share of customers and units, per country.
+
+    A line sent again makes no repeat customer, as only different order dates count.
+    """
+    per_customer = lines.groupBy("customer_key").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"), (F.min("order_date") < F.max("order_date")).alias("repeats")
+    )
+    return (
+        per_customer.join(_customer_countries(customers), "customer_key")
+        .groupBy("customer_country")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if("repeats").alias("repeat_customers"),
+            F.sum("units").cast("long").alias("total_units"),
+            F.coalesce(F.sum(F.when(F.col("repeats"), F.col("units"))), F.lit(0)).cast("long").alias("repeat_units"),
+        )
+        .select(
+            "customer_country", "customers", "repeat_customers",
+            safe_ratio(F.col("repeat_customers"), F.col("customers"), 100.0).alias("percentage_of_customers"),
+            "total_units", "repeat_units",
+            safe_ratio(F.col("repeat_units"), F.col("total_units"), 100.0).alias("percentage_of_units"),
+        )
+        .orderBy("customer_country")
+    )

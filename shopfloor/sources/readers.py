@@ -14,6 +14,9 @@ from shopfloor.sources.schemas import EXPORT_HEADERS, RAW_PARQUET_DDL, TABLE_NAM
 
 # Customers are exported in Latin-1; every other extract is UTF-8.
 FILE_ENCODINGS: dict[str, str] = {"customers": "ISO-8859-1"}
+# Extracts with free text, whose quoted fields can hold line breaks. Spark reads each of their
+# files in one task; files of the other tables, order lines above all, are split.
+MULTI_LINE_TABLES = frozenset({"products", "customers"})
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def read_raw_csv_table(
     path: str,
     name: str,
     tokens: Iterable[str] = NULL_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """One raw CSV extract, every column as text, null tokens applied.
 
@@ -113,7 +116,10 @@ def read_raw_csv_table(
     headers of the retailer's own exports (``EXPORT_HEADERS``), so column order does
     not matter. A column missing from the file fails, except the arrival time of
     order lines, which the exports do not carry and which then stays null.
+    ``multi_line`` says whether fields can hold line breaks (default: ``MULTI_LINE_TABLES``).
     """
+    if multi_line is None:
+        multi_line = name in MULTI_LINE_TABLES
     raw = read_csv(spark, path, schema=None, encoding=FILE_ENCODINGS.get(name, "UTF-8"),
                    multi_line=multi_line, infer=False)
     present = set(raw.columns)
@@ -136,7 +142,7 @@ def read_raw_csv_tables(
     spark: SparkSession,
     paths: Mapping[str, str],
     tokens: Iterable[str] = NULL_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> RetailTables:
     """The five raw CSV extracts, every column read as text, null tokens applied.
 

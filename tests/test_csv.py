@@ -47,3 +47,20 @@ def test_missing_column_is_an_error(spark, tmp_path):
         f.write("StoreKey,Country,State,Open Date\n1,US,NY,1/1/2010\n")
     with pytest.raises(ValueError):
         read_raw_csv_table(spark, path, "stores")
+
+
+def test_one_order_line_file_is_read_in_several_partitions(spark, tmp_path):
+    from shopfloor.sources.readers import read_raw_csv_table
+
+    path = os.path.join(tmp_path, "Sales.csv")
+    names = [f.name for f in text_schema("order_lines").fields]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(names) + "\n")
+        f.writelines(",".join([str(i)] * len(names)) + "\n" for i in range(5000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines = read_raw_csv_table(spark, path, "order_lines")
+        assert lines.rdd.getNumPartitions() > 1 and lines.distinct().count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from shopfloor.plans import publish
-from shopfloor.plans.catalog import TableCatalog
+from shopfloor.plans.catalog import TableCatalog, TableExistsError
 from shopfloor.session import new_work_dir
 from shopfloor.sources.readers import RetailTables
 from shopfloor.sources.schemas import clean_ddl
@@ -71,3 +71,18 @@ def test_second_report_run_with_ignore_writes_nothing(spark, tables):
     assert all(first.values()) and len(first) == 10
     assert not any(stored for stored, _ in again.values())
     assert again["sales_percentage"][1] == 1
+
+
+def test_appending_again_counts_only_this_runs_rows(spark, tables):
+    catalog = TableCatalog(spark, new_work_dir(spark, "publish-test"))
+    first = sorted(publish.publish_tables(tables, catalog, mode="append").collect())
+    assert sorted(publish.publish_tables(tables, catalog, mode="append").collect()) == first
+    assert catalog.rows("products") == 2 and catalog.rows(publish.QUARANTINE) == 8
+
+
+def test_refused_publish_stores_nothing(spark, tables):
+    catalog = TableCatalog(spark, new_work_dir(spark, "publish-test"))
+    catalog.write(tables.stores, "stores")
+    with pytest.raises(TableExistsError):
+        publish.publish_tables(tables, catalog, mode="error")
+    assert catalog.names() == ["stores"]
