@@ -29,8 +29,10 @@ def normalize(value):
         return None
     if isinstance(value, bool):
         return value
-    if isinstance(value, (float, decimal.Decimal)):
-        f = float(value)
+    if isinstance(value, (int, decimal.Decimal)):
+        return decimal.Decimal(value)  # money and counts agree to the last digit
+    if isinstance(value, float):
+        f = value
         if math.isnan(f):
             return "nan"
         if abs(f) < 1e-6:
@@ -38,8 +40,6 @@ def normalize(value):
         if abs(f) < 1:
             return round(f, 7) + 0.0
         return float(f"{f:.7g}")
-    if isinstance(value, int):
-        return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
