@@ -23,6 +23,8 @@ BLOCK_ROWS = 4_096
 MAX_CHILDREN = 24
 LEAF_ROWS = 512
 SLACK = 1e-9
+# Vectors without an id are numbered from here while they are compared.
+UNNAMED = 1 << 62
 
 
 @dataclass
@@ -108,6 +110,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
     precision, is at least ``min_cosine``; ``component_id`` is the smallest id reachable
     and its vector is ``kept``. Vectors that are null, zero or hold null or non-finite
     parts link with nothing. Equal vectors are compared once and counted by their number.
+    Vectors with a null id take part; a group of such vectors alone has a null
+    ``component_id``. Ids are below 2**62.
 
     Every vector goes to the nearest of a bounded number of centres; large cells are cut
     into blocks of about ``block_rows``. It then meets the blocks of each cell that its
@@ -117,8 +121,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
     source = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = F.coalesce(finite, F.lit(False))
+    unnamed = F.pmod(F.xxhash64("v"), F.lit(UNNAMED)) + UNNAMED
     distinct = materialize(
-        source.where(usable).groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).cast("double").alias("copies")), "vectors"
+        source.where(usable).groupBy("v").agg(F.coalesce(F.min("vec_id"), unnamed).alias("id"), F.count(F.lit(1)).cast("double").alias("copies")), "vectors"
     )
     total = distinct.count()
     n_cells = min(MAX_CELLS, 1 + total // block_rows)
@@ -147,7 +152,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
             for at in range(0, len(whole), 1000):
                 batch = whole.iloc[at : at + 1000]
                 far, cell = distances(batch), batch["cell"].to_numpy()
-                own = first[cell] + batch["id"].to_numpy() % blocks[cell]
+                mixed = batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+                own = first[cell] + mixed.astype(np.int64) % blocks[cell]
                 # A link's other end lies in its cell's ball, and closer to that centre than to any other.
                 open_cells = (far <= radius + reach + 1e-6) & (far <= far.min(axis=1, keepdims=True) + 2 * reach + 1e-6)
                 row, target = np.nonzero(np.repeat(open_cells, blocks, axis=1))
@@ -182,7 +188,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, i
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     told = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
         "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n"), F.coalesce("component", "id").alias("c")
-    )
+    ).withColumn("c", F.when(F.col("c") < UNNAMED, F.col("c")))
     return source.select("vec_id", F.when(usable, F.col("v")).alias("v")).join(told, "v", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("c", "vec_id").alias("component_id"),
         F.coalesce("c", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
