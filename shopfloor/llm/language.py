@@ -156,7 +156,8 @@ def language(text: Column, model: LanguageModel) -> Column:
         scorer, found = WordScorer(model), []
         for text in texts:
             words = WORD.findall(text.lower()) if text else []
-            if not words or not model.languages:
+            # Fractions and raised digits are found like words but hold no letter.
+            if not model.languages or not any(c.isalpha() for w in words for c in w):
                 found.append((UNKNOWN, 0.0, ""))
                 continue
             path = best_path(scorer.scores(words))
