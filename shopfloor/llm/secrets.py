@@ -184,7 +184,7 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = Non
     rows = secret_spans(docs, text_col).select("row", F.when(F.size("spans") > 0, clean).otherwise(text).alias("clean"))
     new = {text_col: F.col("clean")}
     if length_col:
-        new[length_col] = F.when(F.col("clean") == text, F.col("row")[length_col]).otherwise(F.length("clean").cast(docs.schema[length_col].dataType))
+        new[length_col] = F.when(F.col("clean").eqNullSafe(text), F.col("row")[length_col]).otherwise(F.length("clean").cast(docs.schema[length_col].dataType))
     return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
