@@ -58,7 +58,10 @@ def test_secrets_are_found_and_redacted(spark):
     texts = [None, "", "é password = 'abcDEF123456' x", "token: short", "AKIA" + "Q1" * 8 + " 0123456789abcdef", "plain words"]
     found = {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in secrets.secret_spans(docs(spark, texts)).collect()}
     assert found == {0: [], 1: [], 2: [("assign", 2, 26)], 3: [], 4: [("access", 0, 20), ("hex", 21, 37)], 5: []}
-    clean = {r.doc_id: r.text for r in secrets.redact(docs(spark, texts)).collect()}
+    sized = docs(spark, texts).withColumn("size", F.coalesce(F.length("text"), F.lit(0)))
+    redacted = secrets.redact(sized, length_col="size").collect()
+    assert all(r["size"] == len(r.text or "") for r in redacted)
+    clean = {r.doc_id: r.text for r in redacted}
     assert clean == {0: None, 1: "", 2: "é [secret]' x", 3: "token: short", 4: "[secret] [secret]", 5: "plain words"}
 
 
@@ -108,6 +111,12 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (100, 101, 102))
 
 
+def test_vectors_without_an_id_are_linked_too(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.01]), (7, [0.0, 1.0]), (None, [0.01, 1.0])]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block_rows=2)
+    assert Counter((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == {(None, 1, None): 2, (7, 1, 7): 1, (None, 1, 7): 1}
+
+
 def test_piece_ids_equal_the_models_own(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -126,6 +135,12 @@ def test_mixed_text_is_labelled_by_span():
     assert set(language.best_path(scores, switch=100.0).tolist()) in ({0}, {1})
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    model = language.fit(docs(spark, ["one two three"] * 3))
+    told = docs(spark, [None, "", "12 ½ ²!", "two"]).select("doc_id", language.language(F.col("text"), model).alias("told"))
+    assert {r.doc_id: r.told.lang for r in told.collect()} == {0: "und", 1: "und", 2: "und", 3: "en"}
+
+
 def test_toxic_segments_match_a_search_over_all_runs():
     rng = np.random.default_rng(3)
     for _ in range(50):
