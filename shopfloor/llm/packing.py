@@ -41,22 +41,32 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[bytes, bytes] = {}  # words of letters alone
+        self.is_letter = lru_cache(maxsize=None)(self._is_letter)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _is_letter(self, character: str) -> bool:
+        """Whether a mark behind the character starts a new token; some letters are normalized to a letter and a mark."""
+        return self._ids(character + ",") == self._ids(character) + self._ids(",")
+
     def _learn(self, words: set[bytes]) -> None:
-        known = self.known
+        known, letters = self.known, self.letters
         # A word of letters and the marks behind it are separate tokens, so each is encoded once.
+        # Any other character may share a token with the marks, so such words are encoded whole.
         parts = {w: ((core := w.rstrip(MARKS)).lower(), w[len(core) :]) for w in words}
-        plain = {core: text for core, _ in parts.values() if core not in known and (text := core.decode("utf-8", "replace")).isalpha()}
+        plain = {core: text for core, _ in parts.values() if core not in letters and (text := core.decode("utf-8", "replace")).isalpha() and (text.isascii() or all(map(self.is_letter, text)))}
         self._learn_letters(list(plain), list(plain.values()))
-        split = {w: pair for w, pair in parts.items() if pair[0] in known}
+        split = {w: pair for w, pair in parts.items() if pair[0] in letters}
         rest = [w for w in {marks for _, marks in split.values()} | (words - split.keys()) if w not in known]
         for w, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False), strict=True):
             known[w] = np.array(found.ids, dtype="<u4").tobytes()
         for w, (core, marks) in split.items():
-            known[w] = known[core] + known[marks]
+            known[w] = letters[core] + known[marks]
 
     def _learn_letters(self, words: list[bytes], texts: list[str]) -> None:
         """Encode words of letters alone together; each ends at the next token that ends a word."""
@@ -66,12 +76,13 @@ class WordIds:
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(own):  # else some letter changed into several characters
                 packed = ids.tobytes()
-                self.known.update((w, packed[a:b]) for w, a, b in zip(own, [0, *ends], ends, strict=False))
+                self.letters.update((w, packed[a:b]) for w, a, b in zip(own, [0, *ends], ends, strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         words = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.letters.clear()
         self._learn({w for own in words for w in own}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 

@@ -87,6 +87,14 @@ def test_pieces_cover_each_text_and_sequences_have_no_gaps(spark):
         assert at <= 512
 
 
+def test_word_ids_do_not_depend_on_earlier_texts():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        coder = packing.WordIds(file.read())
+    # The second batch holds words of the first with marks behind them.
+    for text in ("“word” » wait… 🙂 10€ Straße İ \u0958 word", "“word”, », (wait…) wait…) 🙂! 10€. Straße, İ, \u0958. Word's word...", "“Word”! ”, word,"):
+        assert np.frombuffer(coder.encode([text])[0], "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_are_equal_and_hold_every_row(spark):
     rows = sharding.shuffled_shards(docs(spark), 3, bucket_bytes=100).collect()
     assert sorted(r.row.doc_id for r in rows) == list(range(len(TEXTS)))
