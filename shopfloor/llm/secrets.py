@@ -6,6 +6,7 @@ Everything here is built from Spark's own expressions; no Python runs on the exe
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,26 @@ ENCODINGS = (
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 )
 GROUPS = 8
-# How unevenly written language uses an alphabet: the chi-squared statistic it adds per character.
-LANGUAGE_EXCESS = 0.6
+# Words whose neighbouring letters stand for those of ordinary strings.
+WORDS = """
+the and that have for not with you this but his from they say her she will one all would there their what out about who get which when make
+can like time just him know take people into year your good some could them see other than then now look only come its over think also back
+after use two how our work first well way even new want because any these give day most between important information management development
+international government application university different education experience environment organization communication configuration function
+class test case value index name type file path user account customer order product service server client request response error message
+string number object array list table column field key data base source target version update delete create insert select backup report image
+thumbnail download upload content document page home search result default option setting http https www com org net html index php json xml
+der die das und ist nicht ein eine mit von auf für sich dem den des auch wird werden wurde haben zwischen gesellschaft verantwortung versicherung
+entwicklung geschwindigkeit beschränkung wirtschaft schaft ungen keit lich ische bundes landes rechts schutz gesetz arbeit zeit strasse buch
+le la les des une est pas pour que qui dans sur avec plus par sont mais nous vous être avoir faire tout développement gouvernement toujours
+el los las una por con para como más pero sus este entre cuando muy sin sobre también hasta desde todo nos durante siempre administración
+il che di per sono della non gli alla anche questo molto stato essere quando hanno het een van niet zijn voor maar ook bij naar wordt door
+"""
+# Chances of going on, from a small letter, capital, digit or joiner, with each of these in turn.
+CHANGES = ((0.88, 0.03, 0.02, 0.07), (0.3, 0.6, 0.04, 0.06), (0.07, 0.04, 0.74, 0.15), (0.5, 0.12, 0.13, 0.25))
+SYMBOLS = ENCODINGS[-1][1]
+# Share of letters that follow no habit of the words above.
+ODD_SHARE = 0.2
 # Tolerated share of ordinary strings among those reported, kept within each band of lengths.
 FALSE_SHARE = 0.05
 LENGTH_BANDS = (20, 28, 40, 64)
@@ -72,22 +91,48 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_kind(s, kind, i) for i, (kind, s) in enumerate(zip(BASE_KINDS, spans, strict=True)))))
 
 
-def _normal_cdf(z: Column) -> Column:
-    return (1 + F.tanh(math.sqrt(2 / math.pi) * (z + 0.044715 * z * z * z))) / 2
+def _pair_scores() -> list[int]:
+    """For each pair of symbols, the logarithm of the chance that the second follows the first, in hundredths."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    follows = Counter(pair for word in WORDS.split() for pair in zip(word, word[1:], strict=False))
+    begun = Counter(first for (first, second), n in follows.items() if second in letters for _ in range(n))
+    used = Counter(c for c in WORDS if c in letters)
+
+    def kind(c: str) -> int:
+        return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+
+    def chance(a: str, b: str) -> float:
+        change = CHANGES[kind(a)][kind(b)]
+        if kind(b) == 2:
+            return change / 10
+        if kind(b) == 3:  # lines of one joiner are common
+            return change * (0.25 if kind(a) != 3 else 0.85 if a == b else 0.05)
+        usual = used[b.lower()] / used.total()
+        if kind(a) < 2:
+            usual = (follows[a.lower(), b.lower()] + 5 * usual) / (begun[a.lower()] + 5)
+        return change * ((1 - ODD_SHARE) * usual + ODD_SHARE / 26)
+
+    return [round(100 * math.log(chance(a, b))) for a in SYMBOLS for b in SYMBOLS]
 
 
 def ordinariness(token: Column) -> Column:
-    """The chance that an ordinary string of this length and encoding looks as random.
+    """A bound on the chance that an ordinary string looks as random.
 
-    Three tests on the characters' places in the inferred alphabet: chi-squared for their
+    It is the string's chance as words, names and numbers joined together, over its chance
+    as random characters of the inferred alphabet: ordinary strings fall below a ratio r
+    with a chance of at most r. Three tests on the characters' places in the alphabet
+    raise it for strings that are no words but follow a pattern: chi-squared for their
     uniform use (in eight groups), the number of runs above and below the middle, and the
     correlation of neighbours. For random strings the statistics sum to about the degrees
-    of freedom; for written language the sum grows with the length.
+    of freedom.
     """
     alphabet = F.lit(None).cast("string")
     for pattern, letters in reversed(ENCODINGS):
         alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
+    # One constant, which Spark reads once.
+    scores = F.split(F.lit(",".join(map(str, _pair_scores()))), ",").cast("array<int>")
     base = F.struct(
+        F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1).alias("s"),
         F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1).alias("v"),
         F.length(alphabet).cast("double").alias("k"), F.length(token).cast("double").alias("n"),
     )
@@ -106,8 +151,10 @@ def ordinariness(token: Column) -> Column:
         middle = (k - 1) / 2
         power = F.greatest(total(F.transform(v, lambda i: (i - middle) * (i - middle))), F.lit(1.0))
         serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / power * F.sqrt(n)
-        statistic, freedom, excess = uneven + runs_z * runs_z + serial * serial, GROUPS + 1, LANGUAGE_EXCESS * n
-        return _normal_cdf((statistic - freedom - excess) / F.sqrt(2 * (freedom + 2 * excess)))
+        pattern = F.greatest(uneven + runs_z * runs_z + serial * serial - (GROUPS + 1), F.lit(0.0)) / 2
+        symbols = F.arrays_zip(F.slice(x["s"], 1, F.size(v) - 1).alias("a"), F.slice(x["s"], 2, F.size(v) - 1).alias("b"))
+        ordinary = total(F.transform(symbols, lambda p: F.get(scores, p["a"] * len(SYMBOLS) + p["b"]) / 100))
+        return F.exp(F.least(ordinary + (n - 1) * F.log(k) + pattern, F.lit(0.0)))
 
     return F.transform(F.array(base), tests)[0]
 

@@ -65,6 +65,18 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean == {0: None, 1: "", 2: "é [secret]' x", 3: "token: short", 4: "[secret] [secret]", 5: "plain words"}
 
 
+def test_short_random_keys_are_found_among_ordinary_strings(spark):
+    # Made-up keys of random letters and digits.
+    rng, signs = np.random.default_rng(3), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    keys = ["".join(rng.choice(signs, n - 1)) + "7" for n in range(20, 41)]
+    parts = ["customer", "Order", "backup", "2024", "report", "Versicherung", "page", "thumbnail", "Index", "12", "gouvernement", "settings"]
+    ordinary = ["-".join(rng.choice(parts, 4)) + "_summary" for _ in range(500)] + ["".join(rng.choice(parts, 5)) for _ in range(500)]
+    ordinary += ["-" * 30, "abcdefghijklmnopqrstuvwxyz", "01234567890123456789", "Donaudampfschifffahrtsgesellschaft"]
+    found = {r.row.doc_id: [s.kind for s in r.spans] for r in secrets.secret_spans(docs(spark, [f"see {t} here" for t in keys + ordinary])).collect()}
+    assert [i for i in range(len(keys)) if found[i] != ["random"]] == []
+    assert sum(map(bool, (found[i] for i in range(len(keys), len(found))))) <= 0.05 * len(keys)
+
+
 def test_packing_respects_every_capacity():
     rng = np.random.default_rng(1)
     length = rng.integers(1, 100, 500).astype(float)
