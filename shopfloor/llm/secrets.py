@@ -17,12 +17,11 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ASSIGN_LENGTH = 12
 # Quicker searches that hit wherever the full pattern can.
 ASSIGN_HINT = r"[pPsStTaA](?:(?i)assw|ecret|oken|pi_?key)"
-DIGIT = "[0-9]"
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 BASE_KINDS = ("assign", "access", "hex")
 
-# Strings tested for randomness: long runs of letters, digits and joiners, with a digit.
+# Strings tested for randomness: long runs of letters, digits and joiners.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef"),
@@ -161,9 +160,8 @@ def ordinariness(token: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Strings to test, as ``(start, end, band, chance)``; see ``ordinariness``."""
-    mixed = F.filter(located(text, CANDIDATE, DIGIT), lambda s: s["hit"].rlike("[0-9]") & s["hit"].rlike("[A-Za-z]"))
     band = lambda s: sum((F.length(s["hit"]) >= low).cast("int") for low in LENGTH_BANDS)
-    return F.transform(mixed, lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), ordinariness(s["hit"]).alias("chance")))
+    return F.transform(located(text, CANDIDATE), lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), ordinariness(s["hit"]).alias("chance")))
 
 
 def chance_limits(docs: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[int, float]:

@@ -66,9 +66,9 @@ def test_secrets_are_found_and_redacted(spark):
 
 
 def test_short_random_keys_are_found_among_ordinary_strings(spark):
-    # Made-up keys of random letters and digits.
+    # Made-up keys: random letters and digits, and random letters alone.
     rng, signs = np.random.default_rng(3), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
-    keys = ["".join(rng.choice(signs, n - 1)) + "7" for n in range(20, 41)]
+    keys = ["".join(rng.choice(signs[:size], n)) for size in (62, 52) for n in range(20, 41)]
     parts = ["customer", "Order", "backup", "2024", "report", "Versicherung", "page", "thumbnail", "Index", "12", "gouvernement", "settings"]
     ordinary = ["-".join(rng.choice(parts, 4)) + "_summary" for _ in range(500)] + ["".join(rng.choice(parts, 5)) for _ in range(500)]
     ordinary += ["-" * 30, "abcdefghijklmnopqrstuvwxyz", "01234567890123456789", "Donaudampfschifffahrtsgesellschaft"]
