@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.llm.recent import RecentValues
 from shopfloor.session import materialize
 
 MAX_TOKENS = 4096
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 MARKS = string.punctuation.encode()
 # Pieces packed together. A block fills its sequences by itself, so memory is bounded.
 BLOCK_PIECES = 8_000
@@ -40,8 +41,8 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[bytes, bytes] = {}  # words of letters alone
+        self.words = RecentValues(CACHED_WORDS)
+        self.letters = RecentValues(CACHED_WORDS)  # words of letters alone
         self.is_letter = lru_cache(maxsize=None)(self._is_letter)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -55,12 +56,13 @@ class WordIds:
         return self._ids(character + ",") == self._ids(character) + self._ids(",")
 
     def _learn(self, words: set[bytes]) -> None:
-        known, letters = self.known, self.letters
         # A word of letters and the marks behind it are separate tokens, so each is encoded once.
         # Any other character may share a token with the marks, so such words are encoded whole.
-        parts = {w: ((core := w.rstrip(MARKS)).lower(), w[len(core) :]) for w in words}
-        plain = {core: text for core, _ in parts.values() if core not in letters and (text := core.decode("utf-8", "replace")).isalpha() and (text.isascii() or all(map(self.is_letter, text)))}
+        parts = {w: (core := w.rstrip(MARKS), w[len(core) :]) for w in words}
+        new = self.letters.missing({core for core, _ in parts.values()})
+        plain = {core: text for core in new if (text := core.decode("utf-8", "replace")).isalpha() and (text.isascii() or all(map(self.is_letter, text)))}
         self._learn_letters(list(plain), list(plain.values()))
+        known, letters = self.words.known, self.letters.known
         split = {w: pair for w, pair in parts.items() if pair[0] in letters}
         rest = [w for w in {marks for _, marks in split.values()} | (words - split.keys()) if w not in known]
         for w, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in rest], add_special_tokens=False), strict=True):
@@ -76,15 +78,12 @@ class WordIds:
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(own):  # else some letter changed into several characters
                 packed = ids.tobytes()
-                self.letters.update((w, packed[a:b]) for w, a, b in zip(own, [0, *ends], ends, strict=False))
+                self.letters.learn((w, packed[a:b]) for w, a, b in zip(own, [0, *ends], ends, strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            self.letters.clear()
-        self._learn({w for own in words for w in own}.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        self._learn(self.words.missing({w for own in words for w in own}))
+        return [b"".join(map(self.words.known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=2)

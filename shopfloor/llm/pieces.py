@@ -12,13 +12,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.recent import RecentValues
+
 SPACE = "▁"
 # A marked word: the spaces before it and its characters. No piece reaches into the next one.
 MARKED = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # The same, cut further between letters and other characters. Most vocabularies allow it.
 NUMBERS = r"\d_²³¹¼-¾"
 LETTERS_APART = re.compile(rf"{SPACE}*(?:[^\W{NUMBERS}]+|(?:[{NUMBERS}]|[^\w{SPACE}])+)|{SPACE}+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 500_000
 TAIL = 3
 
@@ -55,7 +57,7 @@ class PieceCoder:
             if len(piece) > TAIL:
                 self.longer[piece[-TAIL:]].add(len(piece))
         self.lengths: dict[str, list[int]] = {}
-        self.known: dict[str, bytes] = {}
+        self.words = RecentValues(CACHED_WORDS)
         self.apart: dict[tuple[str, str], bool] = {}
         self.growth: dict[str, tuple | None] = {}
         self.plain = {i: p.replace(SPACE, " ").encode() for p, i in ids.items()} | {i: bytes([b]) for b, i in raw.items()}
@@ -102,10 +104,10 @@ class PieceCoder:
         return sorted(within | self.longer.get(tail, set()), reverse=True)
 
     def learn(self, words: set[str]) -> None:
-        """Add the ids of ``words``, each once, to those known."""
+        """Add the ids of ``words``, each once, to those remembered."""
         # last[i]: the piece that ends the first i characters; ids[i]: its id or ids
         before, last, ids = "", [""], [b""]
-        coded, apart, lengths = self.coded, self.apart, self.lengths
+        coded, apart, lengths, known = self.coded, self.apart, self.lengths, self.words.known
         for word in sorted(words):
             shared, both = 0, min(len(before), len(word))
             while shared < both and before[shared] == word[shared]:
@@ -136,17 +138,15 @@ class PieceCoder:
             while at:
                 found.append(ids[at])
                 at -= len(last[at])
-            self.known[word] = b"".join(reversed(found))
+            known[word] = b"".join(reversed(found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         marked = [self.marked.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         if len(self.apart) + len(self.lengths) > CACHED_PAIRS:
             self.apart.clear()
             self.lengths.clear()
-        self.learn({w for words in marked for w in words}.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in marked]
+        self.learn(self.words.missing({w for words in marked for w in words}))
+        return [b"".join(map(self.words.known.__getitem__, words)) for words in marked]
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.plain.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -192,11 +192,27 @@ def piece_text(ids: Column, model_file: str | None = None) -> Column:
     return decode(ids)
 
 
+def piece_round_trip(text: Column, model_file: str | None = None) -> Column:
+    """``(ids, same)`` of a text column: its piece ids, and whether they decode to it again.
+
+    Both come from one call, as Spark would otherwise encode once for each.
+    """
+    model = _model(model_file)
+
+    @F.pandas_udf("ids binary, same boolean")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        filled, coded = texts.fillna("").tolist(), []
+        for at in range(0, len(filled), 1000):
+            coded += coder(model).encode(filled[at : at + 1000])
+        return pd.DataFrame({"ids": coded, "same": [coder(model).decode(ids) == t for ids, t in zip(coded, filled, strict=True)]})
+
+    return there_and_back(text)
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every row of ``documents``, and whether they decode to the text again."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    coded = docs.select("doc_id", "text", piece_ids(F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", piece_round_trip(F.col("text")).alias("coded"))
     return coded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-        (piece_text(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_pieces"), F.crc32("coded.ids").alias("ids_crc32"), F.col("coded.same").alias("round_trip")
     )
