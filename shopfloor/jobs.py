@@ -13,13 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import cleaning, joins
-from shopfloor.plans import reports
+from shopfloor.operators import cleaning, joins, versions
+from shopfloor.plans import baskets, customers, forecast, reports
 from shopfloor.sources.readers import RetailTables, read_raw_table, read_raw_tables
 
 # Day the age reports are computed for unless a caller passes another. Pinning it
 # keeps stored age reports reproducible from one run to the next.
 REPORT_AS_OF = dt.date(2024, 1, 1)
+# First day of the year that forecasts cover unless a caller passes another.
+FORECAST_FROM = dt.date(2021, 1, 1)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> RetailTables:
@@ -356,3 +358,36 @@ def store_opening_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_customers(_lines(spark, data_dir), _customers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- versions, baskets, customers, forecasts
+
+
+def latest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.latest_order_lines(_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, data_dir), _products(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(_lines(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary per order day in a new catalog, then count customers from the summaries."""
+    from shopfloor.plans.catalog import TableCatalog
+    from shopfloor.session import new_work_dir
+
+    catalog = TableCatalog(spark, new_work_dir(spark, "catalog"))
+    customers.store_daily_customers(_lines(spark, data_dir), catalog)
+    return customers.active_customers(catalog.read(customers.DAILY_CUSTOMERS))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_FROM) -> DataFrame:
+    return forecast.demand_forecast(_lines(spark, data_dir), _products(spark, data_dir), cutoff)
+
+
+def revenue_at_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_at_last_rate(_lines(spark, data_dir), _products(spark, data_dir), _rates(spark, data_dir))

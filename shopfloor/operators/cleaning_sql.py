@@ -145,3 +145,14 @@ WIDE_SALES_BY_CURRENCY_SQL = WIDE_SALES_SQL.replace(
     "ON l.order_date IS NOT DISTINCT FROM r.rate_date",
     "ON l.order_date IS NOT DISTINCT FROM r.rate_date AND l.currency_code = r.currency",
 )
+
+LATEST_ORDER_LINES_SQL = with_cleaned("""
+SELECT * EXCLUDE (version) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_number, line_item
+    ORDER BY received_at DESC NULLS LAST, order_date NULLS FIRST, delivery_date NULLS FIRST, customer_key NULLS FIRST,
+             store_key NULLS FIRST, product_key NULLS FIRST, quantity NULLS FIRST, currency_code NULLS FIRST
+  ) AS version
+  FROM clean_order_lines
+) WHERE version = 1
+""")

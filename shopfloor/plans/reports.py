@@ -645,3 +645,42 @@ def repeat_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .orderBy("customer_country")
     )
+
+
+def daily_last_rates(rates: DataFrame) -> DataFrame:
+    """``(currency, day, rate_date, exchange)``: on each day the latest rate known by then.
+
+    Days run from a currency's first rate to the last day with any rate. Rates repeated
+    for a day are averaged; those without a date or value don't count.
+    """
+    known = (
+        rates.where("rate_date is not null and exchange is not null and currency is not null")
+        .groupBy("currency", "rate_date").agg(F.avg(F.col("exchange").cast("double")).alias("exchange"))
+    )
+    last = known.agg(F.max("rate_date").alias("last")).select("last").scalar()
+    following = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    until = F.coalesce(F.date_sub(following, 1), last)
+    return known.withColumn("until", until).select("currency", F.explode(F.sequence("rate_date", "until")).alias("day"), "rate_date", "exchange")
+
+
+def revenue_at_last_rate(lines: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each line's revenue in US dollars and in its currency, at the last rate known on its day.
+
+    The rates, a small table, are first spread over the days that they hold for. Lines then
+    find theirs by an ordinary equal join, without sorting lines by day or comparing ranges.
+    A day after the last rate of all takes that day's. A line whose currency has no rate yet
+    stays, with nulls. Lines of unknown products are left out.
+    """
+    priced = lines.select("order_number", "line_item", "order_date", "currency_code", "product_key", "quantity").join(
+        products.select("product_key", "unit_price_usd"), "product_key"
+    )
+    revenue = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price_usd")).cast(PROFIT_TYPE)
+    last = rates.where("exchange is not null and currency is not null").agg(F.max("rate_date").alias("last")).select("last").scalar()
+    # A null order date has no rate; the smaller of two dates would skip the null.
+    day = F.when(F.col("order_date").isNotNull(), F.least("order_date", last))
+    held = daily_last_rates(rates)
+    asked = priced.select("*", revenue.alias("revenue_usd"), day.alias("asked"))
+    return asked.join(held, (asked["currency_code"] == held["currency"]) & (asked["asked"] == held["day"]), "left").select(
+        "order_number", "line_item", "order_date", "currency_code", "revenue_usd", "rate_date", "exchange",
+        (F.col("revenue_usd").cast("double") * F.col("exchange")).alias("revenue_local"),
+    )

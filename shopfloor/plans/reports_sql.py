@@ -279,3 +279,43 @@ SELECT order_number, line_item, count(*) AS copies, count(DISTINCT received_at)
        min(CAST(received_at AS TIMESTAMP)) AS first_received, max(CAST(received_at AS TIMESTAMP)) AS last_received
 FROM raw_order_lines GROUP BY order_number, line_item HAVING count(*) > 1
 """)
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_cleaned("""
+SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_together,
+       any_value(a.orders) AS orders_a, any_value(b.orders) AS orders_b,
+       count(*) * CAST(any_value(a.n) AS DOUBLE) / (any_value(a.orders) * CAST(any_value(b.orders) AS DOUBLE)) AS lift
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY product_key) AS orders, (SELECT count(DISTINCT l.order_number)
+    FROM clean_order_lines l JOIN clean_products p ON l.product_key = p.product_key) AS n
+  FROM (SELECT DISTINCT l.order_number, l.product_key FROM clean_order_lines l JOIN clean_products p ON l.product_key = p.product_key)
+) a JOIN (
+  SELECT *, count(*) OVER (PARTITION BY product_key) AS orders
+  FROM (SELECT DISTINCT l.order_number, l.product_key FROM clean_order_lines l JOIN clean_products p ON l.product_key = p.product_key)
+) b ON a.order_number = b.order_number AND a.product_key < b.product_key
+GROUP BY a.product_key, b.product_key
+""")
+
+CUSTOMER_RETENTION_SQL = with_cleaned("""
+SELECT cohort_month, months_since, active_customers, active_customers * 100.0 / cohort AS percentage_of_cohort
+FROM (
+  SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month,
+         CAST(date_diff('month', first_date, order_date) AS INTEGER) AS months_since,
+         count(DISTINCT customer_key) AS active_customers
+  FROM (SELECT customer_key, order_date, min(order_date) OVER (PARTITION BY customer_key) AS first_date FROM clean_order_lines)
+  GROUP BY 1, 2
+) JOIN (
+  SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month, count(*) AS cohort
+  FROM (SELECT min(order_date) AS first_date FROM clean_order_lines GROUP BY customer_key) GROUP BY 1
+) USING (cohort_month)
+""")
+
+REVENUE_AT_LAST_RATE_SQL = with_cleaned("""
+SELECT l.order_number, l.line_item, l.order_date, l.currency_code,
+       CAST(CAST(l.quantity AS DECIMAL(20,0)) * p.unit_price_usd AS DECIMAL(38,2)) AS revenue_usd, r.rate_date, r.exchange,
+       CAST(CAST(l.quantity AS DECIMAL(20,0)) * p.unit_price_usd AS DOUBLE) * r.exchange AS revenue_local
+FROM clean_order_lines l JOIN clean_products p ON l.product_key = p.product_key
+ASOF LEFT JOIN (
+  SELECT currency, rate_date, avg(CAST(exchange AS DOUBLE)) AS exchange FROM clean_exchange_rates
+  WHERE rate_date IS NOT NULL AND exchange IS NOT NULL GROUP BY ALL
+) r ON l.currency_code = r.currency AND l.order_date >= r.rate_date
+""")
