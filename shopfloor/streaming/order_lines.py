@@ -11,8 +11,9 @@ store; their keys (currencies, stores, categories) are few.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -202,3 +203,61 @@ def stream_daily_store_units(raw_stream: DataFrame, stores: DataFrame, catalog:
         catalog.write(batch, table, mode="append", write_key=key)
 
     return _run(out, checkpoint_dir, on_batch, "append")
+
+
+# Stands for null in a stored version; smaller than any real value, as nulls come first.
+NO_VALUE = -(1 << 63)
+VERSION = ("age", "order_date", "delivery_date", "customer_key", "store_key", "product_key", "quantity")
+CORRECTED_TOTALS = "corrected_store_totals"
+
+
+def _versions(parsed: DataFrame) -> DataFrame:
+    """Order lines as integers that compare in the order in which versions of a line count."""
+    held = {
+        "age": -F.unix_micros("received_at"), "order_date": F.unix_date("order_date"), "delivery_date": F.unix_date("delivery_date"),
+        **{c: F.col(c) for c in VERSION[3:]},
+    }
+    values = [F.coalesce(held[c].cast("long"), F.lit(NO_VALUE if c != "age" else -(NO_VALUE + 1))).alias(c) for c in VERSION]
+    return parsed.select("order_number", "line_item", *values)
+
+
+def _replace_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of store totals if a batch holds a version that comes before the one known."""
+    known = tuple(state.get) if state.exists else None
+    best = min((tuple(row) for batch in batches for row in batch[list(VERSION)].to_numpy().tolist()), default=known)
+    if best is None or (known is not None and known <= best):
+        return
+    state.update(best)
+    rows = [(version[4], sign, sign * version[6] if version[6] != NO_VALUE else 0, sign * (version[6] != NO_VALUE))
+            for version, sign in ((best, 1), (known, -1)) if version is not None]
+    yield pd.DataFrame(rows, columns=["store_key", "lines", "units", "counted"])
+
+
+def stream_corrected_sales(raw_stream: DataFrame, catalog: TableCatalog, checkpoint_dir: str, table: str = CORRECTED_TOTALS) -> StreamingQuery:
+    """Lines and units per store, where a corrected line replaces its earlier version.
+
+    The state keeps the version that counts of every order number and line item, without
+    expiry. A better one takes the old line out of its store's totals and adds the new one,
+    so copies, late lines and the order of arrival don't matter. Each micro-batch adds its
+    changes to the stored totals once. Read the result with ``corrected_sales``.
+    """
+    parsed = parse_order_lines(raw_stream).where(~F.col("_bad_dates"))
+    changes = _versions(parsed).groupBy("order_number", "line_item").applyInPandasWithState(
+        _replace_version, "store_key long, lines long, units long, counted long", ", ".join(f"{c} long" for c in VERSION), "update", "NoTimeout"
+    )
+
+    def on_batch(batch: DataFrame, key: str) -> None:
+        if catalog.has_write_key(table, key):
+            return
+        known = catalog.read(table).unionByName(batch) if catalog.exists(table) else batch
+        totals = known.groupBy("store_key").agg(*(F.sum(c).alias(c) for c in ("lines", "units", "counted")))
+        catalog.write(totals, table, mode="overwrite", write_key=key)
+
+    return _run(changes, checkpoint_dir, on_batch, "update")
+
+
+def corrected_sales(catalog: TableCatalog, table: str = CORRECTED_TOTALS) -> DataFrame:
+    """``(store_key, lines, total_sales)`` of the stores that have a line now; null if no quantity is known."""
+    return catalog.read(table).where("lines > 0").select(
+        F.when(F.col("store_key") != NO_VALUE, F.col("store_key")).alias("store_key"), "lines", F.when(F.col("counted") > 0, F.col("units")).alias("total_sales")
+    )
