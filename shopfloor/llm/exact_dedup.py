@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,24 +33,21 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def remember(spark: SparkSession, index_dir: str, state_dir: str) -> DataFrame:
+def remember(spark: SparkSession, state_dir: str) -> DataFrame:
     """Feed index files not seen before to the state and return all groups known since.
 
-    ``index_dir`` holds Parquet files ``(doc_id, chars, digest)``. The state keeps, per
-    digest and without expiry, the number of rows and the row that stays: its identifier,
-    by which the text is found again. A later call with the same ``state_dir`` reads only
-    files that have arrived since. Returns ``(digest, keep_id, group_size)``.
+    ``state_dir/index/call=<n>`` holds Parquet files ``(doc_id, chars, digest)``. The state
+    keeps, per digest and without expiry, the number of rows, the identifier of the row that
+    stays and the call that brought the digest first, whose folder holds its text. Returns
+    ``(digest, keep_id, group_size, home)``.
     """
-    index = spark.read.parquet(index_dir)
+    index = spark.read.parquet(f"{state_dir}/index")
     before = {k: spark.conf.get(k, None) for k in STATE_CONF}
     for k, v in STATE_CONF.items():
         spark.conf.set(k, v)
     try:
-        arriving = spark.readStream.schema(index.schema).parquet(index_dir)
-        state = arriving.groupBy("digest").agg(
-            F.count(F.lit(1)).alias("group_size"),
-            F.max(F.struct("chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"),
-        )
+        arriving = spark.readStream.schema(index.schema).parquet(f"{state_dir}/index")
+        state = arriving.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), _longest().alias("best"), F.min("call").alias("home"))
         store = lambda batch, number: batch.write.mode("overwrite").parquet(f"{state_dir}/groups/batch={number}")
         query = (
             state.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/stream")
@@ -59,14 +57,25 @@ def remember(spark: SparkSession, index_dir: str, state_dir: str) -> DataFrame:
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    schema = f"digest {index.schema['digest'].dataType.simpleString()}, group_size long, best struct<chars: int, minus_id: long>, batch int"
+    schema = f"digest {index.schema['digest'].dataType.simpleString()}, group_size long, best struct<chars: int, minus_id: long>, home int, batch int"
     changes = spark.read.schema(schema).parquet(f"{state_dir}/groups")
     # A digest is written again with each batch that adds rows to it, so the largest group is the latest.
-    return changes.groupBy("digest").agg(F.max(F.struct("group_size", "best")).alias("last")).select(
-        "digest", (-F.col("last.best.minus_id")).alias("keep_id"), "last.group_size"
+    return changes.groupBy("digest").agg(F.max(F.struct("group_size", "best", "home")).alias("last")).select(
+        "digest", (-F.col("last.best.minus_id")).alias("keep_id"), "last.group_size", "last.home"
     )
 
 
+def _longest() -> Column:
+    return F.max(F.struct("chars", (-F.col("doc_id")).alias("minus_id")))
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # nothing written there yet
+        return None
+
+
 def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -82,23 +91,29 @@ def exact_duplicates(
     them are marked as kept if that id stays. A null id stays only where its group has no
     other. Rows that hit a known digest are compared byte by byte with the others of that
     digest; should different texts share one, they are grouped by the text itself.
+
+    With a ``state_dir`` on shared storage, groups go on from call to call: ``docs`` are then
+    new rows, added to all that earlier calls brought, and may belong to a row of those.
+    The different texts of each call are kept there for later comparisons.
     """
-    spark = docs.sparkSession
+    spark, lasting = docs.sparkSession, state_dir is not None
+    state_dir = state_dir or new_work_dir(spark, "dedup-state")
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     source = source.withColumn("plain", normalized(F.col("text")))
     source = source.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), "plain", digest(F.col("plain")).alias("digest"))
-    index_dir = new_work_dir(spark, "text-index")
-    source.drop("plain").write.parquet(index_dir)
-    index = spark.read.parquet(index_dir)
-    groups = materialize(remember(spark, index_dir, state_dir or new_work_dir(spark, "dedup-state")), "text-groups")
-    found = index.join(groups, "digest")
-    mixed = _mixed_digests(source, groups)
+    earlier = _stored(spark, f"{state_dir}/index")
+    call = 0 if earlier is None else 1 + (earlier.agg(F.max("call")).first()[0] or 0)
+    if lasting:
+        source.groupBy("digest", "plain").agg(_longest().alias("best"), F.count(F.lit(1)).alias("n")).write.parquet(f"{state_dir}/texts/call={call}")
+    source.drop("plain").write.parquet(f"{state_dir}/index/call={call}")
+    index = spark.read.parquet(f"{state_dir}/index/call={call}")
+    groups = materialize(remember(spark, state_dir), "text-groups")
+    found = index.join(groups.drop("home"), "digest")
+    mixed = _mixed_earlier(spark, state_dir, call, groups) if lasting else _mixed_digests(source, groups)
     if not mixed.isEmpty():
-        clash = source.join(mixed, "digest", "left_semi")
-        best = clash.groupBy("digest", "plain").agg(
-            F.max(F.struct("chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"), F.count(F.lit(1)).alias("group_size")
-        )
-        exact = clash.join(best, ["digest", "plain"]).withColumn("keep_id", -F.col("best.minus_id"))
+        texts = spark.read.parquet(f"{state_dir}/texts") if lasting else source.groupBy("digest", "plain").agg(_longest().alias("best"), F.count(F.lit(1)).alias("n"))
+        best = texts.join(mixed, "digest", "left_semi").groupBy("digest", "plain").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
+        exact = source.join(best, ["digest", "plain"]).withColumn("keep_id", -F.col("best.minus_id"))
         found = found.join(mixed, "digest", "left_anti").unionByName(exact.select(*found.columns))
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
@@ -115,6 +130,20 @@ def _mixed_digests(source: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(ends.where("low != high").select("digest"), "mixed-digests")
 
 
+def _mixed_earlier(spark: SparkSession, state_dir: str, call: int, groups: DataFrame) -> DataFrame:
+    """The same over several calls: this call's texts meet the first known text of their digest.
+
+    Texts are read only from the folders that the state names. What is found is kept, as a
+    later call may bring either text again.
+    """
+    texts = spark.read.parquet(f"{state_dir}/texts").select("digest", "plain", "call")
+    new = texts.where(F.col("call") == call)
+    homes = groups.where((F.col("group_size") > 1) & (F.col("home") < call)).join(new.select("digest"), "digest", "left_semi").select("digest", F.col("home").alias("call"))
+    ends = new.unionByName(texts.join(homes, ["digest", "call"], "left_semi")).groupBy("digest").agg(F.min("plain").alias("low"), F.max("plain").alias("high"))
+    ends.where("low != high").select("digest").write.parquet(f"{state_dir}/mixed/call={call}")
+    return spark.read.parquet(f"{state_dir}/mixed").select("digest").distinct()
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each different text, with all their columns."""
     kept = exact_duplicates(docs, id_col, text_col).where("kept").select("digest", F.col("keep_id")).distinct()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import embeddings, exact_dedup, language, packing, pieces, repeats, secrets, sharding, simhash, toxicity
+from shopfloor.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, row string, digest string"
 LONG = " ".join(f"w{i % 97}x{i % 89}" for i in range(3000))
@@ -41,6 +42,19 @@ def test_exact_duplicates_keep_the_longest_even_if_digests_clash(spark):
     assert exact_dedup.drop_exact_duplicates(docs(spark)).count() == len(set(plain))
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
+def test_duplicates_are_remembered_from_call_to_call(spark, digest):
+    state, seen = new_work_dir(spark, "test-state"), []
+    for call in ([(5, "a b"), (6, "c"), (7, None)], [(1, "ab"), (2, "a  b"), (3, "d"), (8, "")], [(4, "c"), (9, "ab"), (10, "e f"), (11, "ef")]):
+        seen += call
+        found = exact_dedup.exact_duplicates(spark.createDataFrame(call, "doc_id long, text string"), digest=digest, state_dir=state)
+        plain = lambda text: (text or "").replace(" ", "")
+        for r in found.collect():
+            group = [(-len(t or ""), i) for i, t in seen if plain(t) == plain(dict(seen)[r.doc_id])]
+            assert (r.keep_id, r.group_size, r.kept) == (min(group)[1], len(group), min(group)[1] == r.doc_id)
+        assert found.count() == len(call)
+
+
 def test_repeated_windows_are_removed_everywhere(spark):
     texts = [*TEXTS, "a b c d e f g", "x c d e f y", "z z z z z z z", None]
     words = [(t or "").encode().split() for t in texts]
