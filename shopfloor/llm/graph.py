@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from shopfloor.session import materialize
 
 
+# Tasks that share the edges of one node.
+EDGE_SPLIT = 16
+
+
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """The smallest node each node reaches: one row ``(node, component)`` per node of an edge.
 
-    Edges are hashed by their smaller end, and those that meet in a task shrink to stars
+    Edges are hashed by their smaller end and a split, and those that meet in a task shrink to stars
     around the smallest node there. Until only stars are left, two steps join them up: the
     first links every larger neighbour of a node to that node's smallest neighbour, the
     second does so for the smaller neighbours. Minima are plain aggregations (combined
@@ -44,7 +48,12 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
 
 
 def _shrunk(links: DataFrame) -> DataFrame:
-    return materialize(links.repartition("b").mapInPandas(_contract, "a long, b long"), "edges")
+    return materialize(dealt_edges(links).mapInPandas(_contract, "a long, b long"), "edges")
+
+
+def dealt_edges(links: DataFrame) -> DataFrame:
+    """Edges of one smaller end together, but those of a node with very many in several tasks."""
+    return links.repartition("b", F.pmod(F.xxhash64("a"), F.lit(EDGE_SPLIT)))
 
 
 def _only_stars(links: DataFrame) -> bool:

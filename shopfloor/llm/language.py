@@ -11,15 +11,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.samples import WORD, labelled_sample
+from shopfloor.llm.samples import WORD, labelled_sample, lower_words
 
 # Texts of each language that the model is fitted on, at most (about).
 SAMPLE_PER_LANGUAGE = 1_500
-MAX_GRAMS = 200_000
 CACHED_WORDS = 300_000
 # What a change of language within a text costs, and the most one word can say, in nats.
 SWITCH = 12.0
 WORD_LIMIT = 6.0
+# What a word costs in a language that isn't written in its script.
+RULED_OUT = 1_000.0
 UNKNOWN = "und"
 
 # Scripts by the code points of their letters; anything else counts as "other".
@@ -61,7 +62,7 @@ def fit(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_LAN
         for batch in batches:
             for label, texts in batch.groupby("label")["text"]:
                 found: Counter[tuple[str, str]] = Counter()
-                for word, n in Counter(w for t in texts for w in set(WORD.findall(t.lower()))).items():
+                for word, n in Counter(w for t in texts for w in set(lower_words(t))).items():
                     found["script", script_of(word)] += n
                     found.update(dict.fromkeys((("gram", g) for g in grams(word)), 0))
                     for g in grams(word):
@@ -70,7 +71,7 @@ def fit(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_LAN
 
     sample = labelled_sample(docs, None, label, per_language)
     counts = sample.mapInPandas(count, "label string, kind string, item string, n long").groupBy("label", "kind", "item").agg(F.sum("n").alias("n"))
-    seen = counts.where("n > 2 or kind = 'script'").orderBy(F.desc(F.expr("kind = 'script'")), F.desc("n"), "item", "label").limit(MAX_GRAMS).toPandas()
+    seen = counts.where("n > 2 or kind = 'script'").toPandas().sort_values(["item", "label"])
     languages = sorted(seen["label"].unique())
     column = {name: i for i, name in enumerate(languages)}
     pieces = seen[seen["kind"] == "gram"]
@@ -100,9 +101,10 @@ class WordScorer:
         index, last = model.grams, len(model.weights) - 1
         score = model.weights[[index.get(g, last) for g in grams(word)]].sum(axis=0)
         written = model.scripts.get(script_of(word))
-        if written is not None and written.any():  # the script narrows the languages
-            score = np.where(written, score, -np.inf)
-        score = np.maximum(score - score.max(), -WORD_LIMIT)
+        if written is None or not written.any():
+            written = np.ones(len(score), dtype=bool)
+        # The script narrows the languages: the others can't win the word.
+        score = np.where(written, np.maximum(score - score[written].max(), -WORD_LIMIT), -RULED_OUT)
         if at == len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
         self.table[at] = score - np.log(np.exp(score).sum())
@@ -155,7 +157,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     def tell(texts: pd.Series) -> pd.DataFrame:
         scorer, found = WordScorer(model), []
         for text in texts:
-            words = WORD.findall(text.lower()) if text else []
+            words = lower_words(text) if text else []
             # Fractions and raised digits are found like words but hold no letter.
             if not model.languages or not any(c.isalpha() for w in words for c in w):
                 found.append((UNKNOWN, 0.0, ""))
@@ -177,9 +179,12 @@ def language(text: Column, model: LanguageModel) -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every row of ``documents``; a quarter of the ids is held out from learning."""
+    """The language of every row of ``documents``; a quarter of the ids is held out from learning.
+
+    A null id isn't held out.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = fit(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("told")).select(
         "doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score", "told.spans"

@@ -185,8 +185,10 @@ def pack(
     attention cost (the sum of squared lengths); the last two default to values that never
     bind. Pieces are spread at random and packed in blocks of ``block_pieces``, each on its
     own, so neither memory nor time per piece grows with the table. A piece too costly for
-    an empty sequence raises an error. No pieces give no rows.
+    an empty sequence raises an error. No pieces give no rows. Columns that ``pieces`` has
+    under the names of the two new ones are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     capacity = np.array([max_tokens, max_documents or max_tokens, max_attention or max_tokens**2], dtype=float)
     share = np.array(weights, dtype=float)
 

@@ -127,31 +127,41 @@ def near_duplicates(
     Rows with a null id are in no group of their own making: they get the smallest id of
     their group, null if there is none. An empty table gives no rows.
     """
-    prints = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint")),
-        "fingerprints",
+    prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"))
+    prints = materialize(prints, "fingerprints")
+    return prints.join(_fingerprint_groups(prints, max_bits, dense_rows), "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def _fingerprint_groups(prints: DataFrame, max_bits: int, dense_rows: int) -> DataFrame:
+    """``(fingerprint, component, component_id)``: one fingerprint of its group, and the group's smallest id."""
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     linked = connected_components(close_fingerprints(firsts.select("fingerprint"), max_bits, dense_rows))
     linked = materialize(linked.withColumnRenamed("node", "fingerprint").join(firsts, "fingerprint"), "fingerprints")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Most fingerprints have no link; they stay out of the join by component.
-    alone = firsts.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("first_id").alias("component_id"))
-    groups = alone.unionByName(linked.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    alone = firsts.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("fingerprint").alias("component"), F.col("first_id").alias("component_id"))
+    return alone.unionByName(linked.join(smallest, "component").select("fingerprint", "component", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group, with all columns.
+    """One row of each near-duplicate group of ``docs``, with all columns: the one with the smallest id.
 
-    Rows that share that id all stay, as do rows with a null id in a group without any other.
+    A null id comes last; of rows with the same id one text stays. Rows that repeat both
+    the id and the text of the one that stays remain as well.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
+    text = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    prints = docs.select(F.col(id_col).alias("doc_id"), text.alias("digest"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"))
+    prints = materialize(prints, "fingerprints")
+    groups = _fingerprint_groups(prints, max_bits, DENSE_ROWS).select("fingerprint", "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+    # Copies of one fingerprint are settled first, so no large group meets in the join.
+    best = prints.groupBy("fingerprint").agg(first.alias("first")).join(groups, "fingerprint").groupBy("component").agg(F.min("first").alias("first"))
+    kept = best.select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
+    return rows.join(kept, same, "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.samples import WORD, labelled_sample
+from shopfloor.llm.samples import WORD, labelled_sample, lower_words
 from shopfloor.session import materialize
 
 # Labelled texts of each class that the model is fitted on, at most (about).
@@ -21,7 +21,6 @@ PRIOR = 10.0
 # What a word must say for toxicity to count in favour of a passage, in nats. It keeps
 # long runs of neutral words from adding up.
 MARGIN = 1.0
-MAX_TERMS = 100_000
 CACHED_WORDS = 200_000
 
 
@@ -88,7 +87,7 @@ def evidence(segments: list[tuple[int, int, float]], n_words: int, rate: float,
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for label, text in zip(batch["label"], batch["text"], strict=True):
-            words = WORD.findall(text.lower())
+            words = lower_words(text)
             yield pd.DataFrame({"toxic": label, "word": words, "before": ["", *words[:-1]], "after": [*words[1:], ""]}).drop_duplicates()
 
 
@@ -118,7 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     share = (F.col("t") + PRIOR * F.col("share")) / (F.col("t") + F.col("c") + PRIOR)
     words = counts.withColumn("stem", F.substring("word", 1, STEM)).join(stems, "stem").select("word", "c", odds(share).alias("score"))
     words = materialize(words, "word-scores")
-    terms = lambda df, name: {r[0]: r["score"] for r in df.where(F.abs(F.col("score") + MARGIN) > 0.3).orderBy(F.desc(F.abs("score")), name).limit(MAX_TERMS).collect()}
+    terms = lambda df, name: {r[0]: r["score"] for r in df.where(F.abs(F.col("score") + MARGIN) > 0.3).select(name, "score").collect()}
     model = ToxicityModel(terms(words, "word"), terms(stems.select("stem", odds(F.col("share")).alias("score")), "stem"), 1.0, 1.0)
     return _calibrated(rest, model)
 
@@ -129,7 +128,7 @@ def _calibrated(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scores = WordScores(model)
         for batch in batches:
-            marks = [np.array([scores[w] for w in WORD.findall(t.lower())]) for t in batch["text"]]
+            marks = [np.array([scores[w] for w in lower_words(t)]) for t in batch["text"]]
             yield pd.DataFrame({"label": batch["label"], "n": [max(len(m), 1) for m in marks], "scores": [[s for _, _, s in best_segments(m)] for m in marks]})
 
     seen = sample.mapInPandas(measure, "label long, n long, scores array<double>").toPandas()
@@ -167,7 +166,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def judge(texts: pd.Series) -> pd.DataFrame:
         scores, found = WordScores(model), []
         for text in texts:
-            words = WORD.findall(text.lower()) if text else []
+            words = lower_words(text) if text else []
             segments = best_segments(np.fromiter(map(scores.__getitem__, words), dtype=float, count=len(words)))
             x = min(max(evidence(segments, len(words), model.rate, model.scale), -20), 20)
             worth = [g for g in segments if model.rate * g[2] > math.log(model.scale * len(words))]
@@ -186,9 +185,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How toxic every row of ``documents`` is; a fifth of the ids is held out from learning."""
+    """How toxic every row of ``documents`` is; a fifth of the ids is held out from learning.
+
+    A null id isn't held out.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("judged")).select(
         "doc_id", "held_out", "judged.score", (F.col("judged.score") >= 0.5).cast("int").alias("predicted"), "judged.passages"

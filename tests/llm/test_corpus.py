@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.llm import embeddings, exact_dedup, language, packing, pieces, repeats, secrets, sharding, simhash, toxicity
+from shopfloor.llm import embeddings, exact_dedup, graph, language, packing, pieces, repeats, secrets, sharding, simhash, toxicity
 from shopfloor.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, row string, digest string"
@@ -32,6 +32,40 @@ def test_simhash_groups_match_all_pairs(spark):
         assert prints[0] == prints[1] == 0 and prints[3] == prints[4]
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Copies without an id, a group without any id, and near copies that share an id.
+    rows = [(None, "a b c d e"), (3, "a b c d e"), (None, "x y z"), (None, "x y z"), (5, LONG), (5, LONG + " end"), (9, LONG), (7, "other words here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.doc_id for r in kept) == {3: 1, None: 2, 5: 1, 7: 1}
+
+
+def test_a_large_star_is_one_component_found_by_several_tasks(spark):
+    edges = spark.range(1, 3000).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b")).unionByName(spark.createDataFrame([(5000, 2999), (7000, 6000)], "a long, b long"))
+    found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert found == {**dict.fromkeys([*range(3000), 5000], 0), 6000: 6000, 7000: 6000}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would merge the small partitions
+    try:
+        tasks = graph.dealt_edges(edges.select(F.col("a").alias("b"), F.col("b").alias("a"))).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks > 2
+
+
+def test_places_hold_after_letters_that_change_length(spark):
+    # Made-up model: "bad" is toxic, and each language knows one word.
+    model = toxicity.ToxicityModel({"bad": 9.0}, {}, 1.0, 1.0)
+    text = "İİİ İstanbul is bad here"
+    judged = docs(spark, [text]).select(toxicity.toxicity(F.col("text"), model).alias("t")).first().t
+    assert judged.passages == f"{text.index('bad')}:{text.index('bad') + 3}"
+
+
+def test_scripts_rule_out_languages(spark):
+    texts = docs(spark, ["one two three", "four five six"] * 3).unionByName(docs(spark, ["раз два три", "пять шесть"] * 3).withColumn("lang", F.lit("ru")))
+    model = language.fit(texts)
+    scores = language.WordScorer(model).scores(["neverseen", "незнакомо"])
+    assert model.languages == ["en", "ru"] and scores[0, 1] < -100 and scores[1, 0] < -100
+
+
 def test_exact_duplicates_keep_the_longest_even_if_digests_clash(spark):
     plain = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in TEXTS]
     want = [max((len(u or ""), -j) for j, u in enumerate(TEXTS) if plain[j] == p) for p in plain]
@@ -103,7 +137,8 @@ def test_packing_respects_every_capacity():
 
 def test_pieces_cover_each_text_and_sequences_have_no_gaps(spark):
     cut = packing.token_pieces(docs(spark).select("doc_id", "text"), max_tokens=512)
-    rows = packing.pack(cut.select("row.doc_id", "piece", "start", "length"), max_tokens=512).collect()
+    # A column that has the name of a new one gives way.
+    rows = packing.pack(cut.select("row.doc_id", "piece", "start", "length", F.lit("x").alias("offset")), max_tokens=512).collect()
     assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
     for sequence in {r.sequence_id for r in rows}:
         at = 0
