@@ -14,8 +14,7 @@ from shopfloor.sources.schemas import EXPORT_HEADERS, RAW_PARQUET_DDL, TABLE_NAM
 
 # Customers are exported in Latin-1; every other extract is UTF-8.
 FILE_ENCODINGS: dict[str, str] = {"customers": "ISO-8859-1"}
-# Extracts with free text, whose quoted fields can hold line breaks. Spark reads each of their
-# files in one task; files of the other tables, order lines above all, are split.
+# Extracts with free text, whose quoted fields can hold line breaks.
 MULTI_LINE_TABLES = frozenset({"products", "customers"})
 
 
@@ -103,6 +102,16 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the file runs over several lines.
+
+    The line on which such a field begins has an odd number of quotes, as all others of its
+    quotes come in pairs. The file is scanned as plain lines, in as many tasks as it has splits.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_raw_csv_table(
     spark: SparkSession,
     path: str,
@@ -116,10 +125,12 @@ def read_raw_csv_table(
     headers of the retailer's own exports (``EXPORT_HEADERS``), so column order does
     not matter. A column missing from the file fails, except the arrival time of
     order lines, which the exports do not carry and which then stays null.
-    ``multi_line`` says whether fields can hold line breaks (default: ``MULTI_LINE_TABLES``).
+    ``multi_line`` says whether fields can hold line breaks. Spark reads such a file in one
+    task and splits all others, so by default files of ``MULTI_LINE_TABLES`` are checked for
+    them, and the other tables have none.
     """
     if multi_line is None:
-        multi_line = name in MULTI_LINE_TABLES
+        multi_line = name in MULTI_LINE_TABLES and holds_line_breaks(spark, path)
     raw = read_csv(spark, path, schema=None, encoding=FILE_ENCODINGS.get(name, "UTF-8"),
                    multi_line=multi_line, infer=False)
     present = set(raw.columns)

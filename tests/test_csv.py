@@ -64,3 +64,26 @@ def test_one_order_line_file_is_read_in_several_partitions(spark, tmp_path):
         assert lines.rdd.getNumPartitions() > 1 and lines.distinct().count() == 5000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_customers_are_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    from shopfloor.sources.readers import read_raw_csv_table
+
+    names = [f.name for f in text_schema("customers").fields]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        for broken in (False, True):
+            path = os.path.join(tmp_path, f"customers-{broken}.csv")
+            with open(path, "w", encoding="iso-8859-1") as f:
+                f.write(",".join(names) + "\n")
+                # Made-up rows: a name with a doubled quote and an accent, and one with a line break.
+                f.writelines(",".join([str(i), "Male", '"Zoë ""Z"" Doe"', *["x"] * (len(names) - 3)]) + "\n" for i in range(5000))
+                if broken:
+                    f.write(",".join(["5000", "Male", '"first\nsecond"', *["x"] * (len(names) - 3)]) + "\n")
+            customers = read_raw_csv_table(spark, path, "customers")
+            assert (customers.rdd.getNumPartitions() > 1) != broken
+            found = {r.name for r in customers.select("name").distinct().collect()}
+            assert found == {'Zoë "Z" Doe', *(["first\nsecond"] if broken else [])} and customers.count() == 5000 + broken
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
