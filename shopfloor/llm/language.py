@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,7 @@ class LanguageModel:
     grams: dict[str, int]
     weights: np.ndarray
     scripts: dict[str, np.ndarray]
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def fit(docs: DataFrame, label: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -95,29 +97,55 @@ class WordScorer:
     def __init__(self, model: LanguageModel):
         self.model, self.rows = model, {}
         self.table = np.empty((1024, len(model.languages)))
-
-    def row(self, word: str) -> int:
-        model, at = self.model, len(self.rows)
-        index, last = model.grams, len(model.weights) - 1
-        score = model.weights[[index.get(g, last) for g in grams(word)]].sum(axis=0)
-        written = model.scripts.get(script_of(word))
-        if written is None or not written.any():
-            written = np.ones(len(score), dtype=bool)
+        self.again = np.zeros(1024, dtype=bool)  # words met more than once
+        # What a script adds to each language's score; only scripts that rule some out are here.
+        self.open = np.zeros(len(model.languages))
+        self.barriers = {k: np.where(v, 0.0, -RULED_OUT) for k, v in model.scripts.items() if v.any() and not v.all()}
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the scores of ``words``, each once, in one go."""
+        index, last, at = self.model.grams, len(self.model.weights) - 1, len(self.rows)
+        pieces = [index.get(g, last) for w in words for g in grams(w)]
+        starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])  # a word has one piece more than letters
+        score = np.add.reduceat(self.model.weights[pieces], starts, axis=0)
         # The script narrows the languages: the others can't win the word.
-        score = np.where(written, np.maximum(score - score[written].max(), -WORD_LIMIT), -RULED_OUT)
-        if at == len(self.table):
+        barrier = np.array([self.barriers.get(script_of(w), self.open) for w in words]) if self.barriers else 0.0
+        score = np.maximum(score - (score + barrier).max(axis=1, keepdims=True), -WORD_LIMIT) + barrier
+        while at + len(words) > len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        self.table[at] = score - np.log(np.exp(score).sum())
-        self.rows[word] = at
-        return at
+            self.again = np.concatenate([self.again, np.zeros_like(self.again)])
+        self.table[at : at + len(words)] = score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+        self.rows.update(zip(words, range(at, at + len(words)), strict=True))
 
     def scores(self, words: list[str]) -> np.ndarray:
         if len(self.rows) > CACHED_WORDS:
-            self.rows.clear()
-        known = self.rows
-        rows = [known[w] if w in known else self.row(w) for w in words]  # first, as it may extend the table
+            self._forget()
+        n = len(self.rows)
+        if new := [w for w in dict.fromkeys(words) if w not in self.rows]:
+            self._learn(new)
+        rows = np.fromiter(map(self.rows.__getitem__, words), dtype=np.int64, count=len(words))
+        self.again[rows[rows < n]] = True
         return self.table[rows]
 
+    def _forget(self) -> None:
+        """Drop words met only once; of too many others, keep those known longest."""
+        kept = np.flatnonzero(self.again[: len(self.rows)])[: CACHED_WORDS // 2]
+        words = list(self.rows)
+        self.rows = {words[i]: at for at, i in enumerate(kept.tolist())}
+        self.table[: len(kept)] = self.table[kept]
+        self.again[:] = False
+
+
+SCORERS: dict[str, WordScorer] = {}
+
+
+def word_scorer(model: LanguageModel) -> WordScorer:
+    """One per worker process and model, so that words stay known from task to task."""
+    if model.name not in SCORERS:
+        SCORERS.clear()
+        SCORERS[model.name] = WordScorer(model)
+    return SCORERS[model.name]
+
 
 def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     """The language of each word with the highest total score, less ``switch`` per change.
@@ -155,7 +183,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double, spans string")
     def tell(texts: pd.Series) -> pd.DataFrame:
-        scorer, found = WordScorer(model), []
+        scorer, found = word_scorer(model), []
         for text in texts:
             words = lower_words(text) if text else []
             # Fractions and raised digits are found like words but hold no letter.
