@@ -6,7 +6,6 @@ Everything here is built from Spark's own expressions; no Python runs on the exe
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,37 +22,18 @@ BASE_KINDS = ("assign", "access", "hex")
 
 # Strings tested for randomness: long runs of letters, digits and joiners.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# The first encoding that a string fits is the one it is tested against.
 ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef"),
     (r"^[0-9A-F]+$", "0123456789ABCDEF"),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"^[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+    (r"", "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
 )
-GROUPS = 8
-# Words whose neighbouring letters stand for those of ordinary strings.
-WORDS = """
-the and that have for not with you this but his from they say her she will one all would there their what out about who get which when make
-can like time just him know take people into year your good some could them see other than then now look only come its over think also back
-after use two how our work first well way even new want because any these give day most between important information management development
-international government application university different education experience environment organization communication configuration function
-class test case value index name type file path user account customer order product service server client request response error message
-string number object array list table column field key data base source target version update delete create insert select backup report image
-thumbnail download upload content document page home search result default option setting http https www com org net html index php json xml
-der die das und ist nicht ein eine mit von auf für sich dem den des auch wird werden wurde haben zwischen gesellschaft verantwortung versicherung
-entwicklung geschwindigkeit beschränkung wirtschaft schaft ungen keit lich ische bundes landes rechts schutz gesetz arbeit zeit strasse buch
-le la les des une est pas pour que qui dans sur avec plus par sont mais nous vous être avoir faire tout développement gouvernement toujours
-el los las una por con para como más pero sus este entre cuando muy sin sobre también hasta desde todo nos durante siempre administración
-il che di per sono della non gli alla anche questo molto stato essere quando hanno het een van niet zijn voor maar ook bij naar wordt door
-"""
-# Chances of going on, from a small letter, capital, digit or joiner, with each of these in turn.
-CHANGES = ((0.88, 0.03, 0.02, 0.07), (0.3, 0.6, 0.04, 0.06), (0.07, 0.04, 0.74, 0.15), (0.5, 0.12, 0.13, 0.25))
-SYMBOLS = ENCODINGS[-1][1]
-# Share of letters that follow no habit of the words above.
-ODD_SHARE = 0.2
-# Tolerated share of ordinary strings among those reported, kept within each band of lengths.
-FALSE_SHARE = 0.05
+# Tolerated share of random strings among those dismissed as ordinary, kept within each band of lengths.
+LOST_SHARE = 0.01
 LENGTH_BANDS = (20, 28, 40, 64)
 PLACEHOLDER = "[secret]"
 
@@ -90,96 +70,80 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_kind(s, kind, i) for i, (kind, s) in enumerate(zip(BASE_KINDS, spans, strict=True)))))
 
 
-def _pair_scores() -> list[int]:
-    """For each pair of symbols, the logarithm of the chance that the second follows the first, in hundredths."""
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    follows = Counter(pair for word in WORDS.split() for pair in zip(word, word[1:], strict=False))
-    begun = Counter(first for (first, second), n in follows.items() if second in letters for _ in range(n))
-    used = Counter(c for c in WORDS if c in letters)
-
-    def kind(c: str) -> int:
-        return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
-
-    def chance(a: str, b: str) -> float:
-        change = CHANGES[kind(a)][kind(b)]
-        if kind(b) == 2:
-            return change / 10
-        if kind(b) == 3:  # lines of one joiner are common
-            return change * (0.25 if kind(a) != 3 else 0.85 if a == b else 0.05)
-        usual = used[b.lower()] / used.total()
-        if kind(a) < 2:
-            usual = (follows[a.lower(), b.lower()] + 5 * usual) / (begun[a.lower()] + 5)
-        return change * ((1 - ODD_SHARE) * usual + ODD_SHARE / 26)
-
-    return [round(100 * math.log(chance(a, b))) for a in SYMBOLS for b in SYMBOLS]
-
-
-def ordinariness(token: Column) -> Column:
-    """A bound on the chance that an ordinary string looks as random.
-
-    It is the string's chance as words, names and numbers joined together, over its chance
-    as random characters of the inferred alphabet: ordinary strings fall below a ratio r
-    with a chance of at most r. Three tests on the characters' places in the alphabet
-    raise it for strings that are no words but follow a pattern: chi-squared for their
-    uniform use (in eight groups), the number of runs above and below the middle, and the
-    correlation of neighbours. For random strings the statistics sum to about the degrees
-    of freedom.
+def _kind_of(symbol: str) -> str:
+    return "0" if symbol.isdigit() else "A" if symbol.isupper() else "a" if symbol.islower() else "+"
+
+
+def _tail(z: Column) -> Column:
+    """Minus the logarithm of the chance that a standard normal value exceeds ``z`` (logistic approximation)."""
+    return F.log1p(F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(300.0))))
+
+
+def randomness(token: Column) -> Column:
+    """The chance that a random string of the same encoding and length looks as orderly.
+
+    It is about evenly spread from 0 to 1 for random strings and near 0 for words, names and
+    numbers. Three tests on the string's characters give one chance each, which Fisher's
+    method combines: chi-squared for the even use of the encoding's alphabet, the number of
+    runs of one kind of character (digits, capitals, small letters), and the correlation of
+    neighbours by their places in the alphabet.
     """
-    alphabet = F.lit(None).cast("string")
+    encoding = F.lit(None)
     for pattern, letters in reversed(ENCODINGS):
-        alphabet = F.when(token.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    # One constant, which Spark reads once.
-    scores = F.split(F.lit(",".join(map(str, _pair_scores()))), ",").cast("array<int>")
-    base = F.struct(
-        F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(F.lit(SYMBOLS), c) - 1).alias("s"),
-        F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1).alias("v"),
-        F.length(alphabet).cast("double").alias("k"), F.length(token).cast("double").alias("n"),
-    )
+        kinds = "".join(map(_kind_of, letters))
+        shares = [kinds.count(kind) / len(kinds) for kind in set(kinds)]
+        facts = F.struct(
+            F.lit(letters).alias("letters"), F.lit(float(len(letters))).alias("k"),
+            F.lit(sum(s**2 for s in shares)).alias("two"), F.lit(sum(s**3 for s in shares)).alias("three"),
+        )
+        encoding = F.when(token.rlike(pattern), facts).otherwise(encoding)
+    every = ENCODINGS[-1][1]
+    plain = F.translate(token, "-_", "+/")
+    kinds = F.translate(plain, every, "".join(map(_kind_of, every)))
+    base = F.struct(plain.alias("t"), encoding.alias("e"), F.length(token).cast("double").alias("n"), F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")).alias("runs"))
 
     def tests(x: Column) -> Column:
-        v, k, n = x["v"], x["k"], x["n"]
+        letters, k, n, two, three = x["e"]["letters"], x["e"]["k"], x["n"], x["e"]["two"], x["e"]["three"]
         total = lambda items: F.aggregate(items, F.lit(0.0), lambda a, b: a + b)
-        counts = F.transform(F.sequence(F.lit(0), F.lit(GROUPS - 1)), lambda g: F.size(F.filter(v, lambda i: F.floor(i * GROUPS / k) == g)).cast("double"))
-        uneven = total(F.transform(counts, lambda c: c * c)) * GROUPS / n - n
-        pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b"))
-        high = F.size(F.filter(v, lambda i: i >= k / 2)).cast("double")
-        both = 2 * high * (n - high)
-        runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= k / 2) != (p["b"] >= k / 2)))
-        spread = F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(0.05))
-        runs_z = (runs - 1 - both / n) / F.sqrt(spread)
-        middle = (k - 1) / 2
-        power = F.greatest(total(F.transform(v, lambda i: (i - middle) * (i - middle))), F.lit(1.0))
-        serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / power * F.sqrt(n)
-        pattern = F.greatest(uneven + runs_z * runs_z + serial * serial - (GROUPS + 1), F.lit(0.0)) / 2
-        symbols = F.arrays_zip(F.slice(x["s"], 1, F.size(v) - 1).alias("a"), F.slice(x["s"], 2, F.size(v) - 1).alias("b"))
-        ordinary = total(F.transform(symbols, lambda p: F.get(scores, p["a"] * len(SYMBOLS) + p["b"]) / 100))
-        return F.exp(F.least(ordinary + (n - 1) * F.log(k) + pattern, F.lit(0.0)))
+        used = F.transform(F.split(letters, ""), lambda c: n - F.length(F.replace(x["t"], c, F.lit(""))))
+        uneven = total(F.transform(used, lambda c: c * c)) * k / n - n
+        uneven_z = (uneven - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        # Neighbours of one kind: their expected number and variance follow from the kinds' shares.
+        alike_z = (n - x["runs"] - (n - 1) * two) / F.sqrt((n - 1) * (two - two * two) + 2 * (n - 2) * (three - two * two))
+        place = F.transform(F.split(x["t"], ""), lambda c: F.instr(letters, c) - (k + 1) / 2)
+        products = F.zip_with(F.slice(place, 1, F.size(place) - 1), F.slice(place, 2, F.size(place) - 1), lambda a, b: a * b)
+        serial_z = F.abs(total(products)) / ((k * k - 1) / 12 * F.sqrt(n - 1))
+        joint = _tail(uneven_z) + F.when(two < 1, _tail(alike_z)).otherwise(0.0) + F.greatest(_tail(serial_z) - math.log(2), F.lit(0.0))
+        return F.exp(-joint) * (1 + joint + joint * joint / 2)
 
     return F.transform(F.array(base), tests)[0]
 
 
-def candidates(text: Column) -> Column:
-    """Strings to test, as ``(start, end, band, chance)``; see ``ordinariness``."""
+def candidates(text: Column, base: Column) -> Column:
+    """Strings outside the known forms, as ``(start, end, band, chance)``; see ``randomness``."""
     band = lambda s: sum((F.length(s["hit"]) >= low).cast("int") for low in LENGTH_BANDS)
-    return F.transform(located(text, CANDIDATE), lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), ordinariness(s["hit"]).alias("chance")))
+    new = F.filter(located(text, CANDIDATE), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    return F.transform(new, lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), randomness(s["hit"]).alias("chance")))
 
 
-def chance_limits(docs: DataFrame, text_col: str = "text", false_share: float = FALSE_SHARE) -> dict[int, float]:
-    """Per band of lengths, the largest chance at which a string is still reported.
+def chance_limits(docs: DataFrame, text_col: str = "text", lost_share: float = LOST_SHARE) -> dict[int, float]:
+    """Per band of lengths, the largest chance at which a string is dismissed as ordinary.
 
-    Benjamini and Hochberg's rule over all strings of the table: among those up to the
-    limit, at most ``false_share`` are expected to be ordinary. It works on counts in 400
-    steps of the chance's logarithm, so only those few rows reach the driver.
+    Benjamini and Hochberg's rule over all strings of the table: among those dismissed, at
+    most ``lost_share`` are expected to be random. It works on counts in 400 steps of the
+    chance's logarithm, so only those few rows reach the driver.
     """
+    text = F.coalesce(F.col(text_col), F.lit(""))
     step = F.least(F.floor(-F.log10(F.greatest("c.chance", F.lit(1e-20))) * 20), F.lit(399)).cast("int")
-    counts = docs.select(F.explode(candidates(F.col(text_col))).alias("c")).groupBy("c.band", step.alias("step")).count().collect()
+    tested = docs.select(text.alias("t"), base_spans(text).alias("base")).select(F.explode(candidates(F.col("t"), F.col("base"))).alias("c"))
+    counts = tested.groupBy("c.band", step.alias("step")).count().collect()
     limits = {}
     for band in {r["band"] for r in counts}:
         steps = {r["step"]: r["count"] for r in counts if r["band"] == band}
-        total, passed = sum(steps.values()), 0
+        total, dismissed, limits[band] = sum(steps.values()), 0, 0.0
         for at in sorted(steps, reverse=True):
-            passed += steps[at]
-            if total * 10 ** (-at / 20) <= false_share * passed:
+            dismissed += steps[at]
+            if total * 10 ** (-at / 20) <= lost_share * dismissed:
                 limits[band] = 10 ** (-at / 20)
     return limits
 
@@ -193,8 +157,9 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     limits = chance_limits(docs, text_col)
     found = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
-    found = found.select("row", base_spans(F.col("t")).alias("base"), candidates(F.col("t")).alias("tested"))
-    random = F.filter("tested", lambda c: _reported(c, limits) & ~F.exists("base", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"])))
+    found = found.select("row", base_spans(F.col("t")).alias("base"), F.col("t"))
+    found = found.select("row", "base", candidates(F.col("t"), F.col("base")).alias("tested"))
+    random = F.filter("tested", lambda c: _reported(c, limits))
     added = F.transform(random, lambda c: F.struct(c["start"], F.lit(len(BASE_KINDS)).alias("order"), c["end"], F.lit("random").alias("kind")))
     return found.select("row", "base", F.sort_array(F.concat("base", added)).alias("spans"))
 
@@ -202,7 +167,7 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _reported(c: Column, limits: dict[int, float]) -> Column:
     result = F.lit(False)
     for band, limit in limits.items():
-        result = result | ((c["band"] == band) & (c["chance"] <= limit))
+        result = result | ((c["band"] == band) & (c["chance"] > limit))
     return result
 
 

@@ -113,16 +113,42 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean == {0: None, 1: "", 2: "é [secret]' x", 3: "token: short", 4: "[secret] [secret]", 5: "plain words"}
 
 
-def test_short_random_keys_are_found_among_ordinary_strings(spark):
-    # Made-up keys: random letters and digits, and random letters alone.
-    rng, signs = np.random.default_rng(3), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
-    keys = ["".join(rng.choice(signs[:size], n)) for size in (62, 52) for n in range(20, 41)]
+def test_random_keys_are_found_among_ordinary_strings(spark):
+    # Made-up keys of three encodings, 20 to 64 characters long.
+    rng = np.random.default_rng(3)
+    alphabets = [secrets.ENCODINGS[i][1] for i in (2, 4, 5)]
+    keys = ["".join(rng.choice(list(letters), n)) for letters in alphabets for n in range(20, 65) for _ in range(4)]
     parts = ["customer", "Order", "backup", "2024", "report", "Versicherung", "page", "thumbnail", "Index", "12", "gouvernement", "settings"]
     ordinary = ["-".join(rng.choice(parts, 4)) + "_summary" for _ in range(500)] + ["".join(rng.choice(parts, 5)) for _ in range(500)]
-    ordinary += ["-" * 30, "abcdefghijklmnopqrstuvwxyz", "01234567890123456789", "Donaudampfschifffahrtsgesellschaft"]
+    ordinary += ["-" * 30, "abcdefghijklmnopqrstuvwxyz", "01234567890123456789", "Donaudampfschifffahrtsgesellschaft", "a1" * 15, "A" * 5000]
     found = {r.row.doc_id: [s.kind for s in r.spans] for r in secrets.secret_spans(docs(spark, [f"see {t} here" for t in keys + ordinary])).collect()}
-    assert [i for i in range(len(keys)) if found[i] != ["random"]] == []
-    assert sum(map(bool, (found[i] for i in range(len(keys), len(found))))) <= 0.05 * len(keys)
+    assert sum(found[i] == ["random"] for i in range(len(keys))) >= 0.98 * len(keys)
+    assert sum(map(bool, (found[i] for i in range(len(keys), len(found))))) <= 0.01 * len(ordinary)
+
+
+def test_chances_of_random_strings_are_evenly_spread(spark):
+    rng = np.random.default_rng(5)
+    for _, letters in secrets.ENCODINGS:
+        rows = [("".join(rng.choice(list(letters), n)),) for n in (20, 30, 50) for _ in range(400)]
+        chances = [r[0] for r in spark.createDataFrame(rows, "t string").select(secrets.randomness(F.col("t"))).collect()]
+        # The tests' statistics are only roughly normal, so the spread is only roughly even.
+        assert np.mean(np.array(chances) <= 0.01) < 0.04
+        assert all(abs(np.mean(np.array(chances) <= level) - level) < 0.1 for level in (0.05, 0.25, 0.5, 0.75))
+
+
+def test_known_forms_match_a_plain_search(spark):
+    # Made-up credentials between letters, marks and signs outside the basic plane.
+    rng = np.random.default_rng(8)
+    bits = ["password", "Secret", "API_key", "apikey", '"', "'", " ", "=", ":", "AKIA", "Q7X2" * 4, "0af3" * 4, "zz", "é", "🙂", "\n", "-", "abcDEF12"]
+    texts = ["".join(rng.choice(bits, 40)) for _ in range(400)]
+
+    def plain(text):
+        spans = [(m.start(), 0, m.end()) for m in re.finditer(secrets.ASSIGN, text) if len(m[2]) >= 12]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        return sorted(spans + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16])
+
+    found = {r.row.doc_id: [(s.start, s.order, s.end) for s in r.base] for r in secrets.secret_spans(docs(spark, texts)).collect()}
+    assert found == {i: plain(t) for i, t in enumerate(texts)}
 
 
 def test_packing_respects_every_capacity():
