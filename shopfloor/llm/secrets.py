@@ -122,8 +122,10 @@ def randomness(token: Column) -> Column:
 def candidates(text: Column, base: Column) -> Column:
     """Strings outside the known forms, as ``(start, end, band, chance)``; see ``randomness``."""
     band = lambda s: sum((F.length(s["hit"]) >= low).cast("int") for low in LENGTH_BANDS)
-    new = F.filter(located(text, CANDIDATE), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
-    return F.transform(new, lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), randomness(s["hit"]).alias("chance")))
+    # Bound as an array's only element, the known forms are found once a text, not once a string.
+    new = lambda known: F.filter(located(text, CANDIDATE), lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    tested = lambda s: F.struct(s["start"], s["end"], band(s).alias("band"), randomness(s["hit"]).alias("chance"))
+    return F.transform(F.transform(F.array(base), new)[0], tested)
 
 
 def chance_limits(docs: DataFrame, text_col: str = "text", lost_share: float = LOST_SHARE) -> dict[int, float]:
