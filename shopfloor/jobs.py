@@ -389,5 +389,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECA
     return forecast.demand_forecast(_lines(spark, data_dir), _products(spark, data_dir), cutoff)
 
 
+def customer_order_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_FROM) -> DataFrame:
+    return forecast.customer_order_forecast(_lines(spark, data_dir), cutoff)
+
+
 def revenue_at_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_at_last_rate(_lines(spark, data_dir), _products(spark, data_dir), _rates(spark, data_dir))

@@ -1,9 +1,10 @@
-"""Forecasts of what will be sold, from monthly totals."""
+"""Forecasts of what will be sold and how often customers will order."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,39 @@ def demand_forecast(lines: DataFrame, products: DataFrame, cutoff: dt.date) -> D
         .where("forecast_units is not null")
         .select("category", F.add_months(first, F.col("month").cast("int")).alias("month_start"), "forecast_units", "actual_units")
     )
+
+
+def customer_order_forecast(lines: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Orders of each customer in the year from ``cutoff``, as forecast and as then placed.
+
+    The forecast is a weighted sum of the customer's orders in the last twelve months, their
+    orders in all the time before, and a constant. The weights are those that would have
+    forecast the last twelve months best (least squares), from what was known a year before
+    the cutoff; without such history the forecast repeats the last twelve months. Lines from
+    the cutoff on change no forecast.
+
+    One row per customer with a line before the cutoff. An order counts once a year, however
+    many lines it has. ``cutoff`` is the first of a month.
+    """
+    if cutoff.day != 1:
+        raise ValueError("the forecast starts on the first day of a month")
+    ahead = (F.year("order_date") - cutoff.year) * 12 + F.month("order_date") - cutoff.month
+    orders = lines.select("customer_key", "order_number", F.floor(ahead / MONTHS).alias("year")).where("year <= 0").distinct()
+    count = lambda chosen: F.count(F.when(chosen, F.col("order_number")))
+    year = F.col("year")
+    counts = materialize(
+        orders.groupBy("customer_key").agg(
+            F.min("year").alias("first"), count(year == 0).alias("next"), count(year == -1).alias("last"),
+            count(year == -2).alias("second"), count(year < -1).alias("before"), count(year < -2).alias("long_before"),
+        ).where("first < 0"),
+        "customer-years",
+    )
+    # The sums of the least-squares equations are all that leaves the executors.
+    terms = {"second": F.col("second"), "long_before": F.col("long_before"), "one": F.lit(1)}
+    total = lambda a, b: F.coalesce(F.sum((a * b).cast("double")), F.lit(0.0))
+    sums = counts.where("first < -1").agg(*(total(a, b) for a in terms.values() for b in (*terms.values(), F.col("last")))).first()
+    equations = np.array(sums).reshape(len(terms), -1)
+    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0] if equations.any() else np.array([1.0, 0.0, 0.0])
+    last, before, constant = map(float, weights)
+    forecast = F.greatest(F.col("last") * last + F.col("before") * before + constant, F.lit(0.0))
+    return counts.select("customer_key", forecast.alias("forecast_orders"), F.col("next").alias("actual_orders"))

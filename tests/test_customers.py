@@ -81,3 +81,22 @@ def test_forecast_from_little_history(spark):
     assert len(found) == 24 and all(r.forecast_units >= 0 for r in found)
     assert [r.actual_units for r in found if r.actual_units] == [3]
     assert forecast.demand_forecast(lines.where("false"), products, DAY).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_customer_forecast_beats_repeating_last_year(spark, data_root, folder):
+    lines = jobs.clean_order_lines(spark, os.path.join(data_root, folder))
+    placed = {(r.customer_key, r.y): r.n for r in lines.groupBy("customer_key", F.year("order_date").alias("y")).agg(F.count_distinct("order_number").alias("n")).collect()}
+    found = {r.customer_key: r for r in forecast.customer_order_forecast(lines, jobs.FORECAST_FROM).collect()}
+    assert {k: r.actual_orders for k, r in found.items()} == {k: placed.get((k, 2021), 0) for k, y in placed if y < 2021}
+    plain = sum((placed.get((k, 2020), 0) - r.actual_orders) ** 2 for k, r in found.items())
+    assert sum((r.forecast_orders - r.actual_orders) ** 2 for r in found.values()) <= 0.75 * plain
+    known = forecast.customer_order_forecast(lines.where(F.col("order_date") < F.lit(jobs.FORECAST_FROM)), jobs.FORECAST_FROM).collect()
+    assert {r.customer_key: r.forecast_orders for r in known} == {k: r.forecast_orders for k, r in found.items()}
+
+
+def test_customer_forecast_without_earlier_years_repeats_the_last(spark):
+    rows = [(1, 10, dt.date(2019, 12, 5)), (1, 10, dt.date(2019, 12, 5)), (1, 11, dt.date(2019, 12, 6)), (2, 12, dt.date(2020, 2, 1))]
+    lines = spark.createDataFrame(rows, "customer_key long, order_number long, order_date date")
+    assert [tuple(r) for r in forecast.customer_order_forecast(lines, dt.date(2020, 1, 1)).collect()] == [(1, 2.0, 0)]
+    assert forecast.customer_order_forecast(lines.where("false"), dt.date(2020, 1, 1)).count() == 0
