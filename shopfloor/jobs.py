@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import cleaning, joins, versions
-from shopfloor.plans import baskets, customers, forecast, reports
+from shopfloor.plans import baskets, customers, forecast, recommend, reports, segments
 from shopfloor.sources.readers import RetailTables, read_raw_table, read_raw_tables
 
 # Day the age reports are computed for unless a caller passes another. Pinning it
@@ -393,5 +393,13 @@ def customer_order_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date
     return forecast.customer_order_forecast(_lines(spark, data_dir), cutoff)
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(_lines(spark, data_dir), _products(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_recommendations(_lines(spark, data_dir), _products(spark, data_dir))
+
+
 def revenue_at_last_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_at_last_rate(_lines(spark, data_dir), _products(spark, data_dir), _rates(spark, data_dir))

@@ -319,3 +319,25 @@ ASOF LEFT JOIN (
   WHERE rate_date IS NOT NULL AND exchange IS NOT NULL GROUP BY ALL
 ) r ON l.currency_code = r.currency AND l.order_date >= r.rate_date
 """)
+
+PRODUCT_RECOMMENDATIONS_SQL = with_cleaned("""
+WITH bought AS (
+  SELECT DISTINCT l.customer_key, l.product_key FROM clean_order_lines l JOIN clean_products p ON l.product_key = p.product_key
+), buyers AS (
+  SELECT product_key, count(*) AS n FROM bought GROUP BY product_key
+), likeness AS (
+  SELECT x.product_key, y.product_key AS other, count(*) / sqrt(CAST(any_value(a.n) AS DOUBLE) * any_value(b.n)) AS likeness
+  FROM bought x JOIN bought y ON x.customer_key = y.customer_key AND x.product_key <> y.product_key
+  JOIN buyers a ON a.product_key = x.product_key JOIN buyers b ON b.product_key = y.product_key
+  GROUP BY x.product_key, y.product_key
+), scores AS (
+  SELECT b.customer_key, k.other AS product_key, round(sum(k.likeness), 6) AS score
+  FROM bought b JOIN likeness k ON b.product_key = k.product_key
+  WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.customer_key = b.customer_key AND o.product_key = k.other)
+  GROUP BY b.customer_key, k.other
+)
+SELECT customer_key, CAST(row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_key) AS INTEGER) AS place,
+       product_key, score
+FROM scores WHERE score > 0
+QUALIFY place <= 10
+""")
