@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SEED = 17
 BUCKET_BYTES = 16 << 20
+BUCKETS_PER_TASK = 4
 
 
 def shuffled_shards(
@@ -25,8 +26,8 @@ def shuffled_shards(
     before stopped. So shard sizes differ by one row at most, and slots are gapless from 0.
     Null texts and keys are rows like any other. Rows that repeat a key share its bucket,
     so ``key`` should name a mostly unique column. ``row`` holds all columns of ``docs``, which must be of sortable
-    types: a bucket is sorted before it is shuffled, so a task that runs again after a
-    loss deals the same rows.
+    types. A task takes its buckets in order, each sorted before it is shuffled, so one that
+    runs again after a loss deals every row to the same place.
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1)).first()[0] or 0
     n_buckets = 1 + total // bucket_bytes
@@ -38,9 +39,9 @@ def shuffled_shards(
         "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")
     )
     shuffled = (
-        rows.repartition(n_buckets, "bucket").groupBy("bucket")
+        rows.repartition(1 + n_buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket")
         .agg(F.sort_array(F.collect_list(F.struct("hash", "row"))).alias("rows"))
-        .join(starts, "bucket")
+        .join(starts, "bucket").sortWithinPartitions("bucket")
         .select("start", F.posexplode(F.shuffle("rows", seed)).alias("place", "item"))
     )
     position = F.col("start") + F.col("place")

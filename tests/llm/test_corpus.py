@@ -190,6 +190,14 @@ def test_shards_are_equal_and_hold_every_row(spark):
     assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in sizes.items())
 
 
+def test_shard_places_do_not_depend_on_arrival(spark):
+    table = docs(spark, [f"text {i}" for i in range(150)])
+    placed = lambda rows: {r.row.doc_id: (r.shard, r.slot) for r in sharding.shuffled_shards(rows, 3, bucket_bytes=60).collect()}
+    first = placed(table.repartition(7))
+    assert first == placed(table.orderBy(F.desc("doc_id"))) and len(set(first.values())) == 150
+    assert [first[i] for i in range(150)] != sorted(first.values())
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(12, 8))
