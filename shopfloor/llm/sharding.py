@@ -32,14 +32,14 @@ def shuffled_shards(
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 1)).first()[0] or 0
     n_buckets = 1 + total // bucket_bytes
     scattered = F.xxhash64(F.lit(seed), F.col(key))
-    rows = docs.select(F.pmod(scattered, F.lit(n_buckets)).alias("bucket"), scattered.alias("hash"), F.struct("*").alias("row"))
+    rows = docs.select(F.pmod(scattered, F.lit(n_buckets)).cast("int").alias("bucket"), scattered.alias("hash"), F.struct("*").alias("row"))
     # One short row per bucket: where its rows start in the whole order.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).select(
         "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")
     )
     shuffled = (
-        rows.repartition(1 + n_buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket")
+        rows.repartitionById(1 + n_buckets // BUCKETS_PER_TASK, "bucket").groupBy("bucket")
         .agg(F.sort_array(F.collect_list(F.struct("hash", "row"))).alias("rows"))
         .join(starts, "bucket").sortWithinPartitions("bucket")
         .select("start", F.posexplode(F.shuffle("rows", seed)).alias("place", "item"))
