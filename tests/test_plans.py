@@ -5,6 +5,9 @@ import os
 import pytest
 
 from shopfloor import jobs
+from shopfloor.operators import joins
+from shopfloor.sources.readers import RetailTables
+from shopfloor.sources.schemas import TABLE_NAMES, clean_ddl
 
 
 def plan_text(df) -> str:
@@ -37,3 +40,10 @@ def test_order_line_scan_reads_only_needed_columns(spark, small):
 
 def test_report_joins_dimension_by_broadcast(spark, small):
     assert "BroadcastHashJoin" in plan_text(jobs.total_quantity_sold(spark, small))
+
+
+def test_wide_sales_joins_customers_before_lines_get_wide(spark):
+    tables = RetailTables.from_mapping({name: spark.createDataFrame([], clean_ddl(name)) for name in TABLE_NAMES})
+    plan = joins.wide_sales(tables)._jdf.queryExecution().analyzed().toString()
+    found = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(found) == 4 and "customer_key" in found[-1]
