@@ -6,6 +6,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,19 @@ def test_recommendations_of_the_smallest_tables(spark):
     lines = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)], "customer_key long, product_key long")
     assert [tuple(r) for r in recommend.product_recommendations(lines, products).collect()] == [(3, 1, 2, 0.816497)]
     assert recommend.product_recommendations(lines.where("false"), products).count() == 0
+
+
+def test_recommendations_do_not_depend_on_steps(monkeypatch):
+    # Made-up likenesses and purchases; the last customer's product is like no other.
+    pairs = [(a, b, 1 / (1 + abs(a - b) % 5)) for a in range(9) for b in range(9) if a != b]
+    likeness = pd.DataFrame(pairs, columns=["product_key", "other", "likeness"])
+    bought = pd.DataFrame({"customer_key": [3, 1, 1, 2, 2, 2, 4], "product_key": [8, 0, 5, 1, 2, 3, 99]})
+    found = []
+    for cells in (1, 20, 1_000_000):
+        monkeypatch.setattr(recommend, "CELLS_AT_ONCE", cells)
+        found.append(sorted(recommend._best_of_block(3)(bought, likeness).itertuples(index=False, name=None)))
+    expected = []
+    for customer, own in bought.groupby("customer_key")["product_key"]:
+        score = {b: round(sum(s for a, other, s in pairs if other == b and a in set(own)), 6) for b in range(9) if b not in set(own)}
+        expected += [(customer, b, s) for b, s in sorted(score.items(), key=lambda x: (-x[1], x[0]))[:3] if s]
+    assert found == [sorted(expected)] * 3
