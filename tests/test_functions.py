@@ -78,3 +78,11 @@ def test_safe_ratio_is_null_for_zero_denominator(spark):
     df = spark.createDataFrame([(5, 0.0), (5, 2.0), (0, None)], "n long, d double")
     got = [r.r for r in df.select(safe_ratio(F.col("n"), F.col("d")).alias("r")).collect()]
     assert got == [None, 2.5, None]
+
+
+def test_each_format_is_tried_once_and_only_on_texts_it_can_match(spark):
+    texts = ["1/2/2020", "2020-01-02", None]
+    df = spark.createDataFrame([(v,) for v in texts], "v string").select(parse_date(F.col("v"), "v").alias("d"))
+    assert [r.d for r in df.collect()] == [dt.date(2020, 1, 2), dt.date(2020, 1, 2), None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("m/d/yyyy") == 1 and plan.count("contains(") == 2
