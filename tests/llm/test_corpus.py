@@ -266,3 +266,11 @@ def test_held_out_accuracy(spark, data_root):
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, exact_dedup.exact_duplicates, repeats.remove_repeats, secrets.redact])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(docs(spark).where("false")).count() == 0
+
+
+def test_few_near_copies_go_without_a_shuffle_of_the_texts(spark):
+    # Made-up texts: eight different ones and a copy.
+    rows = [(i, f"{word} tells a story of its own about {word} and more {word}") for i, word in enumerate("ant bee cat dog eel fox gnu hen hen".split())]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(8))
