@@ -11,14 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm import exact_dedup, packing, secrets, simhash, toxicity
-from shopfloor.session import materialize
+from shopfloor.session import materialize, session_settings
+
+
+def _in_small_batches(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written while whole texts go to Python a few at a time.
+
+    The size of a batch is settled when rows are computed, so they are written here. A
+    task holds its batch several times over, and its worker keeps that memory afterwards.
+    """
+    with session_settings(rows.sparkSession, simhash.TEXT_BATCHES):
+        return materialize(rows, purpose)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts judged toxic go; the judgement is learned from ``labels`` and the raw documents."""
     known = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = toxicity.fit(known, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.drop_toxic(docs, model)
+    return _in_small_batches(toxicity.drop_toxic(docs, model), "not-toxic")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +48,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents and their places in sequences of at most 4096 tokens."""
-    pieces = packing.token_pieces(docs.select("doc_id", "text"))
-    return packing.pack(pieces.select("row.doc_id", "piece", "start", "length", "ids"))
+    pieces = packing.token_pieces(docs.select("doc_id", "text")).select("row.doc_id", "piece", "start", "length", "ids")
+    return _in_small_batches(packing.pack(_in_small_batches(pieces, "pieces")), "sequences")
 
 
 STAGES = [

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopfloor.llm import embeddings, exact_dedup, graph, language, packing, pieces, repeats, secrets, sharding, simhash, toxicity
-from shopfloor.session import new_work_dir
+from shopfloor.session import materialize, new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, row string, digest string"
 LONG = " ".join(f"w{i % 97}x{i % 89}" for i in range(3000))
@@ -274,3 +275,23 @@ def test_few_near_copies_go_without_a_shuffle_of_the_texts(spark):
     kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.doc_id for r in kept.collect()) == list(range(8))
+
+
+def test_whole_texts_go_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    sizes = {}
+
+    def watched(df, purpose="intermediate"):
+        sizes[purpose] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", watched)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Made-up texts, every other one marked as toxic for the test.
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat(if(id % 2 = 0, 'vile ', 'kind '), 'words number ', id) AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(40).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    assert set(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).columns) == {"doc_id", "text"}
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == 40
+    assert set(sizes) == {"not-toxic", "pieces", "sequences"} and max(sizes.values()) <= 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
